@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.numeric import ratio_rounded
 from cardlens.operators.ranking import global_positions
 from cardlens.plans.risk import scored_by_rule
+from cardlens.session import ship_package
 from cardlens.sources.fraud import load_transactions, typed_transactions
 from cardlens.sources.schemas import CATEGORY_COLUMNS
 from cardlens.sources.tables import read_table
@@ -148,6 +149,7 @@ def weekly_label_calibration(transactions: DataFrame) -> DataFrame:
     most 128 (score, rows) pairs by a distributed aggregate before the per-week bisection
     runs in pandas; no week's raw rows are gathered anywhere.
     """
+    ship_package(transactions.sparkSession)
     scored = scored_by_rule(transactions)
     hist = scored.groupBy(
         F.to_date(F.date_trunc("week", "transaction_time")).alias("week_start"),

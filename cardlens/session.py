@@ -48,3 +48,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas functions refer to it).
+
+    Zips the installed package once per application and adds it with ``addPyFile``; a
+    cluster that already installs the package on every node is unaffected.
+    """
+    import os
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="cardlens-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "cardlens"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
