@@ -427,35 +427,42 @@ from payments group by 1
 
 
 def mart_bank_auth_performance(payments: DataFrame) -> DataFrame:
-    """Per-bank mart with volumes, rates (2 dp), failed value and the bank's top decline status."""
-    bank = payments.groupBy("issuer_bank").agg(
-        F.count(F.lit(1)).alias("total_txns"),
-        F.count_if(is_success()).alias("success_txns"),
-        F.count_if(is_failed()).alias("failed_txns"),
-        F.sum("amount").alias("total_amount"),
-        sum_where(is_failed(), "amount").alias("failed_amount_pool"),
-    )
-    per_status = (
-        payments.filter(is_failed() & F.col("issuer_bank").isNotNull())
-        .groupBy("issuer_bank", "payment_status")
-        .agg(F.count(F.lit(1)).alias("c"), F.sum("amount").alias("a"))
-    )
-    w = Window.partitionBy("issuer_bank").orderBy(F.col("c").desc(), F.col("a").desc(), F.col("payment_status").asc())
-    top = per_status.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") == 1).select(
-        "issuer_bank", F.col("payment_status").alias("top_decline_reason"), F.col("c").alias("top_decline_txns")
-    )
-    j = bank.join(top, "issuer_bank", "left")
-    return j.select(
+    """Per-bank mart with volumes, rates (2 dp), failed value and the bank's top decline status.
+
+    One scan and one shuffle of attempts: they are aggregated per (bank, status); a window
+    per bank over that small aggregate gives the bank totals and ranks the bank's failed
+    statuses (count, then amount, then status), and the first row per bank is kept.
+    """
+    per_status = payments.groupBy("issuer_bank", "payment_status").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("amount").alias("a")
+    )
+    failed = is_failed("payment_status")
+    candidate = (failed & F.col("issuer_bank").isNotNull()).cast("int")
+    bank_w = Window.partitionBy("issuer_bank")
+    rank_w = Window.partitionBy("issuer_bank").orderBy(
+        candidate.desc(), F.col("c").desc(), F.col("a").desc(), F.col("payment_status").asc()
+    )
+    ranked = per_status.select(
+        "*",
+        candidate.alias("cand"),
+        F.sum("c").over(bank_w).alias("total_txns"),
+        F.sum(F.when(is_success("payment_status"), F.col("c")).otherwise(F.lit(0))).over(bank_w).alias("success_txns"),
+        F.sum(F.when(failed, F.col("c")).otherwise(F.lit(0))).over(bank_w).alias("failed_txns"),
+        F.sum("a").over(bank_w).alias("total_amount"),
+        F.sum(F.when(failed, F.col("a")).otherwise(F.lit(0))).over(bank_w).alias("failed_amount_pool"),
+        F.row_number().over(rank_w).alias("rn"),
+    ).filter(F.col("rn") == 1)
+    return ranked.select(
         "issuer_bank",
-        "total_txns",
-        "success_txns",
-        "failed_txns",
+        F.col("total_txns").cast("bigint").alias("total_txns"),
+        F.col("success_txns").cast("bigint").alias("success_txns"),
+        F.col("failed_txns").cast("bigint").alias("failed_txns"),
         pct_rounded(F.col("success_txns"), F.col("total_txns"), 2).alias("auth_rate_pct"),
         pct_rounded(F.col("failed_txns"), F.col("total_txns"), 2).alias("failure_rate_pct"),
         money(F.col("total_amount")).alias("total_amount"),
         money(F.col("failed_amount_pool")).alias("failed_amount_pool"),
-        "top_decline_reason",
-        F.col("top_decline_txns").cast("bigint").alias("top_decline_txns"),
+        F.when(F.col("cand") == 1, F.col("payment_status")).alias("top_decline_reason"),
+        F.when(F.col("cand") == 1, F.col("c")).cast("bigint").alias("top_decline_txns"),
     )
 
 
