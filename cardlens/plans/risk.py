@@ -257,14 +257,34 @@ def velocity_sub_analysis(transactions: DataFrame, minutes: float = 10.0, review
 
 def split_summary(transactions: DataFrame, review_rate: float = DEFAULT_REVIEW_RATE) -> DataFrame:
     """Rows, fraud rows and rate, and flagged rate per chronological split; the queue flag is
-    computed within each split."""
+    computed within each split.
+
+    One ranking pass serves all three parts: positions run over (part, score, time, id), and
+    each part's rows occupy a known contiguous range (its cut points), so the in-part rank
+    is the position minus the part's start.
+    """
+    _check_rate(review_rate)
     split = chronological_split(scored_by_rule(transactions))
-    parts = []
+    part = F.when(F.col("split") == "train", 0).when(F.col("split") == "calibration", 1).otherwise(2)
+    ranked, _ = global_positions(
+        split.withColumn("_part", part),
+        [F.col("_part").asc(), F.col("rule_score").asc(), F.col("transaction_time").asc(), F.col("transaction_id").asc()],
+        "_pp",
+    )
+    sizes = {r[0]: r[1] for r in split.groupBy("split").count().collect()}
+    starts, acc = {}, 0
     for name in SPLITS:
-        q = capacity_queue(split.filter(F.col("split") == name), "rule_score", review_rate)
-        parts.append(q.select("split", "is_fraud", "risk_flag"))
-    allq = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    agg = allq.groupBy("split").agg(
+        starts[name] = acc
+        acc += sizes.get(name, 0)
+    start = F.when(F.col("_part") == 0, F.lit(starts["train"])).when(F.col("_part") == 1, F.lit(starts["calibration"])).otherwise(
+        F.lit(starts["test"])
+    )
+    size = F.when(F.col("_part") == 0, F.lit(sizes.get("train", 0))).when(
+        F.col("_part") == 1, F.lit(sizes.get("calibration", 0))
+    ).otherwise(F.lit(sizes.get("test", 0)))
+    rank_pct = (F.col("_pp") - start).cast("double") / size.cast("double")
+    flagged = ranked.withColumn("risk_flag", (rank_pct > F.lit(1.0 - review_rate)).cast("int"))
+    agg = flagged.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_fraud") == 1).alias("fraud_rows"), F.sum("risk_flag").alias("flagged")
     )
     return agg.select(
