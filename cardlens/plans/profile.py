@@ -221,3 +221,26 @@ select column_name, null_cells::bigint as null_cells, (select count(*) from frau
   union all select 'entry_mode', count(*) filter (where entry_mode is null), 8 from fraud_transactions
   union all select 'is_fraud', count(*) filter (where is_fraud is null), 9 from fraud_transactions) order by o
 """
+
+
+def dataset_preserved(original: DataFrame, labelled: DataFrame, label: str = "is_fraud") -> DataFrame:
+    """One row: whether a labelled table keeps its source's columns, row count and every
+    non-label value (compared as multisets with ``exceptAll`` both ways, so repeated rows
+    must repeat equally often)."""
+    same_columns = [c for c in original.columns if c != label] == [c for c in labelled.columns if c != label]
+    keep = [c for c in original.columns if c != label and c in labelled.columns]
+    a = original.select(*keep)
+    b = labelled.select(*keep)
+    missing = a.exceptAll(b).agg(F.count(F.lit(1)).alias("missing_rows"))
+    extra = b.exceptAll(a).agg(F.count(F.lit(1)).alias("extra_rows"))
+    rows = original.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(labelled.agg(F.count(F.lit(1)).alias("labelled_rows")))
+    out = rows.crossJoin(missing).crossJoin(extra)
+    return out.select(
+        F.lit(same_columns).alias("same_columns"),
+        "source_rows",
+        "labelled_rows",
+        "missing_rows",
+        "extra_rows",
+        (F.lit(same_columns) & (F.col("source_rows") == F.col("labelled_rows")) & (F.col("missing_rows") == 0)
+         & (F.col("extra_rows") == 0)).alias("preserved"),
+    )

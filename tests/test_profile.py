@@ -54,3 +54,14 @@ def test_weekly_calibration_hits_target(spark):
     for r in rows:
         assert -10.0 <= r.offset <= 2.0
         assert math.isclose(r.mean_probability, 0.05, abs_tol=1e-9) or r.offset in (-10.0, 2.0)
+
+
+def test_dataset_preserved_detects_a_changed_value(spark):
+    raw = profile._raw(spark, data_dir("sf0.001"))
+    relabelled = raw.withColumn("is_fraud", 1 - raw["is_fraud"])
+    assert profile.dataset_preserved(raw, relabelled).collect()[0].preserved
+    from pyspark.sql import functions as F
+
+    changed = raw.withColumn("amount", F.when(F.col("transaction_id") == raw.first().transaction_id, F.col("amount") + 1).otherwise(F.col("amount")))
+    r = profile.dataset_preserved(raw, changed).collect()[0]
+    assert not r.preserved and r.missing_rows >= 1 and r.extra_rows >= 1
