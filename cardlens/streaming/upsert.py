@@ -65,13 +65,12 @@ def compact(spark: SparkSession, target: str, snapshot: str) -> None:
 
 
 PAYMENTS_UPSERT_MERGE_SQL = """
-select transaction_id,
-       arg_max(user_id, row(payment_timestamp, payment_status, amount, user_id, issuer_bank, card_brand, interchange_fee)) as user_id,
-       max(payment_timestamp) as payment_timestamp,
-       arg_max(amount, row(payment_timestamp, payment_status, amount, user_id, issuer_bank, card_brand, interchange_fee)) as amount,
-       arg_max(issuer_bank, row(payment_timestamp, payment_status, amount, user_id, issuer_bank, card_brand, interchange_fee)) as issuer_bank,
-       arg_max(card_brand, row(payment_timestamp, payment_status, amount, user_id, issuer_bank, card_brand, interchange_fee)) as card_brand,
-       arg_max(interchange_fee, row(payment_timestamp, payment_status, amount, user_id, issuer_bank, card_brand, interchange_fee)) as interchange_fee,
-       arg_max(payment_status, row(payment_timestamp, payment_status, amount, user_id, issuer_bank, card_brand, interchange_fee)) as payment_status
-from payments group by transaction_id
+select transaction_id, user_id, payment_timestamp, amount, issuer_bank, card_brand, interchange_fee, payment_status
+from (select *, row_number() over (
+        partition by transaction_id
+        order by payment_timestamp desc nulls last, payment_status desc nulls last, amount desc nulls last,
+                 user_id desc nulls last, issuer_bank desc nulls last, card_brand desc nulls last,
+                 interchange_fee desc nulls last) as rn
+      from payments)
+where rn = 1
 """
