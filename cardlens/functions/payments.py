@@ -31,6 +31,18 @@ def is_failed(status: Column | str = "payment_status") -> Column:
     return F.coalesce(s != F.lit(SUCCESS), F.lit(False))
 
 
+def success_rows(status: Column | str = "payment_status") -> Column:
+    """Filter form of ``is_success``: a plain comparison, so the scan can push it down."""
+    s = F.col(status) if isinstance(status, str) else status
+    return s == F.lit(SUCCESS)
+
+
+def failed_rows(status: Column | str = "payment_status") -> Column:
+    """Filter form of ``is_failed`` (NOT NULL and not success), pushable to the scan."""
+    s = F.col(status) if isinstance(status, str) else status
+    return s.isNotNull() & (s != F.lit(SUCCESS))
+
+
 def is_not_success(status: Column | str = "payment_status") -> Column:
     """Anything but the exact success text, NULL included (retry-job rule)."""
     return ~is_success(status)

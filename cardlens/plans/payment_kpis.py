@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.numeric import money, pct, pct_rounded
-from cardlens.functions.payments import clean_reason, is_failed, is_success, sum_where
+from cardlens.functions.payments import clean_reason, failed_rows, is_failed, is_success, success_rows, sum_where
 from cardlens.operators.ranking import global_positions, ntile_by_position
 from cardlens.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def _with_total(agg: DataFrame, col: str, total_name: str) -> DataFrame:
 
 def decline_reason_pareto(payments: DataFrame) -> DataFrame:
     """Failed attempts per exact status text and the share of all failures (2 dp)."""
-    agg = payments.filter(is_failed()).groupBy("payment_status").agg(F.count(F.lit(1)).alias("Failure_Count"))
+    agg = payments.filter(failed_rows()).groupBy("payment_status").agg(F.count(F.lit(1)).alias("Failure_Count"))
     j = _with_total(agg, "Failure_Count", "all_failed")
     return j.select(
         F.col("payment_status").alias("Error_Reason"),
@@ -88,7 +88,7 @@ from f
 
 def decline_reason_cleaning_summary(payments: DataFrame) -> DataFrame:
     """Each raw failed status with its clean reason text and row count."""
-    agg = payments.filter(is_failed()).groupBy("payment_status").agg(F.count(F.lit(1)).alias("Count"))
+    agg = payments.filter(failed_rows()).groupBy("payment_status").agg(F.count(F.lit(1)).alias("Count"))
     return agg.select(
         F.col("payment_status").alias("Original_Raw_Text"),
         clean_reason("payment_status").alias("Clean_Error_Reason"),
@@ -108,7 +108,7 @@ group by payment_status
 
 def failed_value_by_status(payments: DataFrame) -> DataFrame:
     """Failed value and count per status, ranked by value (ties by status ascending)."""
-    agg = payments.filter(is_failed()).groupBy("payment_status").agg(
+    agg = payments.filter(failed_rows()).groupBy("payment_status").agg(
         F.sum("amount").alias("failed_value"), F.count(F.lit(1)).alias("failed_txns")
     )
     # The window runs over one row per distinct failed status, not over attempts.
@@ -132,7 +132,7 @@ group by payment_status
 def failed_value_by_day(payments: DataFrame) -> DataFrame:
     """Failed value and count per calendar day having failures."""
     return (
-        payments.filter(is_failed())
+        payments.filter(failed_rows())
         .groupBy(F.to_date("payment_timestamp").alias("txn_date"))
         .agg(money(F.sum("amount")).alias("failed_value"), F.count(F.lit(1)).alias("failed_txns"))
     )
@@ -148,7 +148,7 @@ from payments where payment_status is not null and payment_status <> '00: Succes
 def failed_count_by_brand(payments: DataFrame) -> DataFrame:
     """Failed attempts and value per card_brand as stored (NULL its own group)."""
     return (
-        payments.filter(is_failed())
+        payments.filter(failed_rows())
         .groupBy("card_brand")
         .agg(F.count(F.lit(1)).alias("failed_txns"), money(F.sum("amount")).alias("failed_value"))
     )
@@ -358,7 +358,7 @@ def fee_schedule(spark: SparkSession) -> DataFrame:
 def card_brand_profitability(payments: DataFrame, fees: DataFrame | None = None) -> DataFrame:
     """Successful volume, fees, net profit and margin per card brand under the fee schedule."""
     fees = fees if fees is not None else fee_schedule(payments.sparkSession)
-    ok = payments.filter(is_success()).select("card_brand", "amount")
+    ok = payments.filter(success_rows()).select("card_brand", "amount")
     j = ok.join(F.broadcast(fees), "card_brand", "left")
     fee = F.col("amount") * F.col("pct_fee") + F.col("fixed_fee")
     agg = j.groupBy("card_brand").agg(
@@ -540,7 +540,7 @@ def customer_segments(payments: DataFrame, num_partitions: int | None = None) ->
     Each quartile is a global NTILE(4) computed from a range-partitioned position, so no
     step gathers all users into one partition.
     """
-    users = payments.filter(is_success()).groupBy("user_id").agg(
+    users = payments.filter(success_rows()).groupBy("user_id").agg(
         F.max("payment_timestamp").alias("recency"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("amount").alias("monetary"),
