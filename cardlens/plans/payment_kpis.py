@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.numeric import money, pct, pct_rounded
 from cardlens.functions.payments import clean_reason, failed_rows, is_failed, is_success, success_rows, sum_where
 from cardlens.operators.ranking import global_positions, ntile_by_position
+from cardlens.operators.scalars import with_scalars
 from cardlens.sources.tables import read_table
 
 
@@ -62,8 +63,7 @@ from payments group by issuer_bank
 
 def _with_total(agg: DataFrame, col: str, total_name: str) -> DataFrame:
     """Attach the sum of ``col`` over all rows of a small aggregate as a broadcast scalar."""
-    total = agg.agg(F.sum(col).alias(total_name))
-    return agg.crossJoin(F.broadcast(total))
+    return with_scalars(agg, agg.agg(F.sum(col).alias(total_name)))
 
 
 def decline_reason_pareto(payments: DataFrame) -> DataFrame:
@@ -222,10 +222,8 @@ def bank_performance_bucket_summary(payments: DataFrame) -> DataFrame:
         F.col("ok") * 100 < F.col("n") * 85, F.lit(PERFORMANCE_BUCKETS[1][0])
     ).otherwise(F.lit(PERFORMANCE_BUCKETS[2][0]))
     counts = hours.groupBy("issuer_bank", bucket.alias("Performance_Bucket")).agg(F.count(F.lit(1)).alias("hours"))
-    spark = payments.sparkSession
-    labels = spark.createDataFrame([(b,) for b, _ in PERFORMANCE_BUCKETS], "Performance_Bucket string")
-    banks = counts.select("issuer_bank").distinct()
-    grid = banks.crossJoin(F.broadcast(labels))
+    labels = F.array(*[F.lit(b) for b, _ in PERFORMANCE_BUCKETS])
+    grid = counts.select("issuer_bank").distinct().withColumn("Performance_Bucket", F.explode(labels))
     dense = grid.join(counts, ["issuer_bank", "Performance_Bucket"], "left").withColumn(
         "Hours_Count", F.coalesce(F.col("hours"), F.lit(0).cast("bigint"))
     )

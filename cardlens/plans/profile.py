@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.numeric import ratio_rounded
 from cardlens.operators.ranking import global_positions
+from cardlens.operators.scalars import with_scalars
 from cardlens.plans.risk import scored_by_rule
 from cardlens.session import ship_package
 from cardlens.sources.fraud import load_transactions, typed_transactions
@@ -93,7 +94,7 @@ def fraud_dataset_profile(raw: DataFrame) -> DataFrame:
         F.sum(any_null).alias("null_cells"),
         F.count_if(F.col("is_fraud") == 1).alias("fraud_rows"),
     )
-    unparsed = raw.agg(F.count(F.lit(1)).alias("_all")).crossJoin(used.agg(F.count(F.lit(1)).alias("_used"))).select(
+    unparsed = with_scalars(raw.agg(F.count(F.lit(1)).alias("_all")), used.agg(F.count(F.lit(1)).alias("_used"))).select(
         (F.col("_all") - F.col("_used")).alias("unparsed_time_rows")
     )
     dups = raw.groupBy("transaction_id").count().filter(F.col("count") > 1).agg(F.count(F.lit(1)).alias("duplicate_ids"))
@@ -104,7 +105,7 @@ def fraud_dataset_profile(raw: DataFrame) -> DataFrame:
         F.min("transaction_time").alias("first_time"),
         F.max("transaction_time").alias("last_time"),
     )
-    j = base.crossJoin(unparsed).crossJoin(dups).crossJoin(rapid)
+    j = with_scalars(base, unparsed, dups, rapid)
     return j.select(
         "rows",
         "unparsed_time_rows",
@@ -233,8 +234,8 @@ def dataset_preserved(original: DataFrame, labelled: DataFrame, label: str = "is
     b = labelled.select(*keep)
     missing = a.exceptAll(b).agg(F.count(F.lit(1)).alias("missing_rows"))
     extra = b.exceptAll(a).agg(F.count(F.lit(1)).alias("extra_rows"))
-    rows = original.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(labelled.agg(F.count(F.lit(1)).alias("labelled_rows")))
-    out = rows.crossJoin(missing).crossJoin(extra)
+    rows = original.agg(F.count(F.lit(1)).alias("source_rows"))
+    out = with_scalars(rows, labelled.agg(F.count(F.lit(1)).alias("labelled_rows")), missing, extra)
     return out.select(
         F.lit(same_columns).alias("same_columns"),
         "source_rows",

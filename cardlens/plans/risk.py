@@ -15,6 +15,7 @@ from cardlens.functions.numeric import ratio
 from cardlens.functions.risk import NO_PREVIOUS_MINUTES, flag_columns, normalized_category, rule_score
 from cardlens.operators.metrics import exact_quantile, ranking_metrics
 from cardlens.operators.ranking import global_positions
+from cardlens.operators.scalars import with_scalars
 from cardlens.operators.sequence import with_neighbor
 from cardlens.sources.fraud import load_transactions
 from cardlens.sources.schemas import CATEGORY_COLUMNS, FRAUD_BASE_COLUMNS
@@ -227,7 +228,7 @@ def approx_review_threshold(transactions: DataFrame, review_rate: float = DEFAUL
     _check_rate(review_rate)
     scored = scored_by_rule(transactions)
     thr = scored.agg(F.percentile_approx(F.col("rule_score").cast("double"), 1.0 - review_rate, accuracy).alias("threshold"))
-    j = scored.crossJoin(F.broadcast(thr))
+    j = with_scalars(scored, thr)
     return j.groupBy("threshold").agg(F.avg((F.col("rule_score") >= F.col("threshold")).cast("double")).alias("share_at_or_above")).select(
         F.lit(float(review_rate)).alias("review_rate"), F.col("threshold").cast("double").alias("threshold"), "share_at_or_above"
     )
@@ -328,7 +329,7 @@ def flag_rate_lift(transactions: DataFrame, review_rate: float = DEFAULT_REVIEW_
     ).select("kv.column_name", "kv.value", "risk_flag")
     agg = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("transactions"), F.sum("risk_flag").alias("flagged"))
     overall = q.agg(F.avg(F.col("risk_flag").cast("double")).alias("overall"))
-    j = agg.crossJoin(F.broadcast(overall))
+    j = with_scalars(agg, overall)
     flag_rate = F.col("flagged").cast("double") / F.col("transactions")
     return j.select(
         "column_name", "value", "transactions", flag_rate.alias("flag_rate"),
