@@ -254,6 +254,46 @@ from d
 """
 
 
+def bank_hour_outage_alerts(payments: DataFrame) -> DataFrame:
+    """Clock hours of a non-NULL bank whose authorization rate is under the outage bound.
+
+    One row per alerting (bank, hour) with attempts, successes, failures, the rate (1 dp)
+    and the failed value lost in that hour, for paging on issuer outages. One aggregate
+    by (bank, hour) with map-side combining; the bound compares integers exactly.
+    """
+    bound = int(round(PERFORMANCE_BUCKETS[0][1] * 100))
+    hours = (
+        payments.filter(F.col("issuer_bank").isNotNull())
+        .groupBy("issuer_bank", F.date_trunc("hour", "payment_timestamp").alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(is_success()).alias("ok"),
+            F.count_if(is_failed()).alias("failed"),
+            sum_where(is_failed(), F.col("amount")).alias("failed_value"),
+        )
+    )
+    return hours.filter(F.col("ok") * 100 < F.col("n") * bound).select(
+        F.col("issuer_bank").alias("Issuer_Bank"),
+        F.col("hour_start").alias("Hour_Start"),
+        F.col("n").alias("Total_Txns"),
+        F.col("ok").alias("Success_Vol"),
+        F.col("failed").alias("Failed_Vol"),
+        pct_rounded(F.col("ok"), F.col("n"), 1).alias("Auth_Rate_Pct"),
+        money(F.col("failed_value")).alias("Failed_Value"),
+    )
+
+
+BANK_HOUR_OUTAGE_ALERTS_SQL = """
+select issuer_bank as Issuer_Bank, date_trunc('hour', payment_timestamp) as Hour_Start, count(*)::bigint as Total_Txns,
+       count(*) filter (where payment_status = '00: Success')::bigint as Success_Vol,
+       count(*) filter (where payment_status <> '00: Success')::bigint as Failed_Vol,
+       ((2 * 1000 * count(*) filter (where payment_status = '00: Success') + count(*)) // (2 * count(*))) / 10.0 as Auth_Rate_Pct,
+       coalesce(sum(amount) filter (where payment_status <> '00: Success'), 0)::decimal(18,2) as Failed_Value
+from payments where issuer_bank is not null group by 1, 2
+having count(*) filter (where payment_status = '00: Success') * 100 < count(*) * 70
+"""
+
+
 def weekend_activity_analysis(payments: DataFrame) -> DataFrame:
     """Weekend (Saturday, Sunday) against weekday: volume, mean ticket (2 dp) and auth rate (1 dp)."""
     seg = F.when(F.dayofweek("payment_timestamp").isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
@@ -618,6 +658,10 @@ def run_bank_performance_bucket_summary(spark, data_dir):
     return bank_performance_bucket_summary(_payments(spark, data_dir))
 
 
+def run_bank_hour_outage_alerts(spark, data_dir):
+    return bank_hour_outage_alerts(_payments(spark, data_dir))
+
+
 def run_card_brand_profitability(spark, data_dir):
     return card_brand_profitability(_payments(spark, data_dir))
 

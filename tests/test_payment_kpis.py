@@ -12,6 +12,7 @@ CASES = [
     (pk.run_daily_auth_rate_trend, pk.DAILY_AUTH_RATE_TREND_SQL),
     (pk.run_hourly_auth_rate, pk.HOURLY_AUTH_RATE_SQL),
     (pk.run_bank_performance_bucket_summary, pk.BANK_PERFORMANCE_BUCKET_SUMMARY_SQL),
+    (pk.run_bank_hour_outage_alerts, pk.BANK_HOUR_OUTAGE_ALERTS_SQL),
     (pk.run_card_brand_profitability, pk.CARD_BRAND_PROFITABILITY_SQL),
     (pk.run_customer_segments, pk.CUSTOMER_SEGMENTS_SQL),
     (pk.run_cohort_failure_rate, pk.COHORT_FAILURE_RATE_SQL),
