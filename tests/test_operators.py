@@ -91,3 +91,15 @@ def test_neighbor_join_matches_lag(spark):
     ref = df.withColumn("lag_t", F.lag("t").over(Window.partitionBy("u").orderBy("t", "id")))
     j = got.join(ref.select("id", "lag_t"), "id")
     assert j.filter(~F.col("prev_t").eqNullSafe(F.col("lag_t"))).count() == 0
+
+
+def test_cut_lineage_keeps_rows_and_drops_the_plan(spark):
+    from cardlens.operators.lineage import cut_lineage
+
+    # Small made-up rows with a NULL and a repeated row.
+    base = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "c")], "k int, v string")
+    reused = base.join(base.groupBy("k").count(), "k")
+    cut = cut_lineage(reused)
+    assert sorted(cut.collect()) == sorted(reused.collect())
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
