@@ -150,7 +150,8 @@ def stratified_split(
     h = F.xxhash64(F.col("transaction_id"), F.lit(seed))
     keyed = df.withColumn("_h", h)
     ranked, _ = global_positions(keyed, [F.col("is_fraud").asc(), F.col("_h").asc(), F.col("transaction_id").asc()], "_sp", num_partitions)
-    counts = {r[0]: r[1] for r in df.groupBy("is_fraud").count().collect()}
+    # Class sizes from the cached ranked rows: the input is not computed a second time.
+    counts = {r[0]: r[1] for r in ranked.groupBy("is_fraud").count().collect()}
     # Class c occupies positions after all smaller classes.
     offset, cuts = 0, []
     for c in sorted(counts):
