@@ -66,7 +66,7 @@ class PieceMemo:
     last call's pieces stay.
     """
 
-    def __init__(self, compute: Callable, cut: Callable, most_pieces: int = 1 << 20):
+    def __init__(self, compute: Callable, cut: Callable, most_pieces: int = 1 << 21):
         self.compute, self.cut, self.most_pieces = compute, cut, most_pieces
         self._forget()
 
@@ -83,11 +83,14 @@ class PieceMemo:
         kinds, codes = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
         if len(self.pieces) + len(kinds) > self.most_pieces:
             self._forget()
-        new = kinds.filter(pc.invert(pc.is_in(kinds, value_set=self.pieces)))
+        rows = pc.index_in(kinds, value_set=self.pieces)
+        unknown = rows.is_null().to_numpy(zero_copy_only=False)
+        rows = rows.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        rows[unknown] = len(self.pieces) + np.arange(unknown.sum())
+        new = kinds.filter(pa.array(unknown))
         values, starts = self.compute(new)
         self.values, self.starts = np.concatenate([self.values, values]), np.concatenate([self.starts, starts[1:] + self.starts[-1]])
         self.pieces = pa.concat_arrays([self.pieces, new])
-        rows = pc.index_in(kinds, value_set=self.pieces).to_numpy(zero_copy_only=False)
         flat, ends = take(self.values, self.starts, rows[codes])
         return flat, ends[offsets]
 
