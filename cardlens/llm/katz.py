@@ -229,7 +229,7 @@ def _context_sums(order: int) -> Callable:
     return question
 
 
-def score_documents(docs: DataFrame, held_out: Column, order: int = 2, block_tokens: int = 4_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, order: int = 2, block_tokens: int = 2_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of each text under a model learned from the documents for which ``held_out`` is not true.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score (single words with
