@@ -194,7 +194,8 @@ class Exchange:
 
         none = self.blocks.select("block", F.lit(0).alias("shard"), F.lit(None).cast("string").alias("topic"), F.lit(None).cast("binary").alias("sums"))
         rows = none if self.answers is None else none.unionByName(self.answers.select("block", "shard", "topic", "sums"))
-        return rows.groupBy("block").applyInPandas(run, schema)
+        # A block's rows are small next to the work they ask for, so tasks are not to be joined by their size.
+        return rows.repartition(self.shards, "block").groupBy("block").applyInPandas(run, schema)
 
     def ask(self, topic: str, question: Callable[[Block, Model], tuple[np.ndarray, np.ndarray]]) -> None:
         """``question`` gives a block's sorted distinct keys and its part of their sums; the totals become known to all steps."""

@@ -19,9 +19,9 @@ GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RULES = {  # of measured texts; the names are those of the failure counts by host
-    "base": F.col("base_failed"),
-    "symbols": F.col("n_symbols") * 10 > F.col("n_words"),
-    "lines": F.col("n_dup_lines") * 10 > F.col("n_lines") * 3,
+    "base": "base_failed",
+    "symbols": "n_symbols * 10 > n_words",
+    "lines": "n_dup_lines * 10 > n_lines * 3",
 }
 
 
@@ -68,7 +68,7 @@ def rejected_hosts(measured: DataFrame, limit: float = 0.5) -> DataFrame:
     their documents and less what chance alone would add. Documents without a host have no host to be judged by.
     """
     hosts = measured.where(F.col("host").isNotNull()).groupBy("host").agg(
-        F.count("*").alias("n"), *[F.sum(F.coalesce(failed, F.lit(False)).cast("long")).alias(f"failed_{name}") for name, failed in RULES.items()]
+        F.count("*").alias("n"), *[F.count_if(F.expr(failed)).alias(f"failed_{name}") for name, failed in RULES.items()]
     )
     n, moments = F.col("n"), []
     for name in RULES:
