@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 
 def _int_div(x: Column, y: Column) -> Column:
-    # x and y are non-negative longs; x - pmod(x, y) is an exact multiple of y.
-    return ((x - F.pmod(x, y)) / y).cast("long")
+    # Whole-number division; a quotient of doubles is inexact beyond 2^53.
+    return F.call_function("div", x, F.nullif(y, F.lit(0).cast("long")))
 
 
 def pct_rounded(num: Column, den: Column, digits: int) -> Column:

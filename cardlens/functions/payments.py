@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Status text of an approved attempt.
 SUCCESS = "00: Success"
 # Retry suffix of a transaction id: one trailing -RETRY or -RETRY-<digits>.
-RETRY_SUFFIX = r"-RETRY(-[0-9]+)?$"
+RETRY_SUFFIX = r"-RETRY(-[0-9]+)?\z"
 # Two-character decline code in front of the colon.
 DECLINE_CODE = r"^([0-9A-Z]{2}):"
 
@@ -66,6 +66,12 @@ def clean_reason(status: Column | str = "payment_status") -> Column:
     return F.get(F.split(s, ": "), 1)
 
 
+def clock_hour(time: Column | str = "payment_timestamp") -> Column:
+    """Start of the clock hour of a time without zone, whatever zone the session has."""
+    t = F.col(time) if isinstance(time, str) else time
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.extract(F.lit("SECOND"), t))
+
+
 def count_where(cond: Column) -> Column:
     return F.count_if(cond)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.numeric import money, pct, pct_rounded
-from cardlens.functions.payments import clean_reason, failed_rows, is_failed, is_success, success_rows, sum_where
+from cardlens.functions.payments import clock_hour, clean_reason, failed_rows, is_failed, is_success, success_rows, sum_where
 from cardlens.operators.ranking import global_positions, ntile_by_position
 from cardlens.operators.scalars import with_scalars
 from cardlens.sources.tables import read_table
@@ -214,7 +214,7 @@ def bank_performance_bucket_summary(payments: DataFrame) -> DataFrame:
     """Per non-NULL bank and bucket: clock hours in the bucket and their share of the bank's hours (zeros kept)."""
     hours = (
         payments.filter(F.col("issuer_bank").isNotNull())
-        .groupBy("issuer_bank", F.date_trunc("hour", "payment_timestamp").alias("hour"))
+        .groupBy("issuer_bank", clock_hour().alias("hour"))
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_success()).alias("ok"))
     )
     # Compare ok/n < bound exactly in integers: ok*100 < bound*100*n.
@@ -264,7 +264,7 @@ def bank_hour_outage_alerts(payments: DataFrame) -> DataFrame:
     bound = int(round(PERFORMANCE_BUCKETS[0][1] * 100))
     hours = (
         payments.filter(F.col("issuer_bank").isNotNull())
-        .groupBy("issuer_bank", F.date_trunc("hour", "payment_timestamp").alias("hour_start"))
+        .groupBy("issuer_bank", clock_hour().alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(is_success()).alias("ok"),
@@ -407,7 +407,7 @@ def card_brand_profitability(payments: DataFrame, fees: DataFrame | None = None)
         money(F.col("gross")).alias("Gross_TPV"),
         money(F.col("fees")).alias("Total_Fees"),
         money(F.col("net")).alias("Net_Profit"),
-        F.round(F.col("net") * 100 / F.col("gross"), 2).cast("double").alias("Margin_Pct"),
+        F.round(F.try_divide(F.col("net") * 100, F.col("gross")), 2).cast("double").alias("Margin_Pct"),
     )
 
 

@@ -39,11 +39,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a local one only when none is set (local runs, tests)."""
+    """Return the checkpoint folder, creating a local one only when none is set in a local run or test.
+
+    On a cluster the executors would not see a local folder, so there the setting is required.
+    """
     current = checkpoint_dir(spark)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="cardlens-ckpt-")
     spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)

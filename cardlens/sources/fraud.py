@@ -10,9 +10,9 @@ from cardlens.sources.schemas import FRAUD_BASE_COLUMNS
 from cardlens.sources.tables import read_source, read_table, require_columns
 
 # Day-first text: dd/MM/yyyy HH:mm with optional :ss.
-DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
 # ISO text: yyyy-MM-dd HH:mm:ss.
-ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 class LabelError(ValueError):
@@ -68,7 +68,7 @@ def typed_transactions(raw: DataFrame, labelled: bool = True) -> tuple[DataFrame
 
 
 def check_labels(df: DataFrame) -> None:
-    """Fail when any training label is not 0 or 1."""
+    """Fail when any training label is not 0 or 1; give it all rows, also those whose time does not parse."""
     bad = df.filter(~F.coalesce(F.col("is_fraud").isin(0, 1), F.lit(False))).count()
     if bad:
         raise LabelError(f"{bad} rows have is_fraud other than 0 or 1")
@@ -78,9 +78,10 @@ def ingest_fraud_transactions(
     spark: SparkSession, source: str, target: str, quarantine_target: str, labelled: bool = True
 ) -> DataFrame:
     """Read a transaction file, parse times, check labels, write the typed table and the quarantine."""
-    used, quarantine = typed_transactions(read_source(spark, source), labelled)
+    raw = read_source(spark, source)
+    used, quarantine = typed_transactions(raw, labelled)
     if labelled:
-        check_labels(used)
+        check_labels(raw)
     used.write.mode("overwrite").parquet(target)
     quarantine.write.mode("overwrite").parquet(quarantine_target)
     return spark.read.parquet(target)
@@ -106,6 +107,5 @@ INGEST_FRAUD_TRANSACTIONS_SQL = "select * from (" + USED_TRANSACTIONS_SQL + ") w
 
 
 def run_ingest_fraud_transactions(spark, data_dir):
-    used = load_transactions(spark, data_dir)
-    check_labels(used)
-    return used
+    check_labels(read_table(spark, data_dir, "fraud_transactions"))
+    return load_transactions(spark, data_dir)

@@ -1,64 +1,44 @@
-"""Transaction scoring as a restartable stream with each user's history kept across batches.
+"""Transaction scoring as a restartable stream in which late rows correct earlier scores.
 
-``applyInPandasWithState`` keyed by user_id keeps one small state per user: the time and
-id of the user's latest row so far. Within a micro-batch a user's rows are ordered by
-(time, id); the first one's gap is measured from the state, so a user's first row of the
-whole stream is the only one that gets 9999.0. The stream checkpoint holds the state and
-the committed offsets; each micro-batch's scores go to ``<target>/batch_id=<n>``,
-overwritten when a batch is replayed, so every row is scored exactly once.
-
-The gap follows arrival order across batches: a row that arrives after a later-timed row
-of the same user is measured from that later row, as the state keeps only the latest.
+A transaction's features depend on the same user's previous transaction in time. Each micro-batch is added to the
+history under ``<target>/history/batch_id=<n>``. The rows to score are the new ones and those that a new row now
+precedes; their scores go to ``<target>/scores/batch_id=<n>``, and the latest score of a transaction holds. A batch that
+is replayed overwrites its own folders and reads only the history up to itself, so the result is the same for every
+split, row order and restart. Users meet their neighbours by position, so a busy account is not one task.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType
 
 from cardlens.functions.risk import NO_PREVIOUS_MINUTES, flag_columns
+from cardlens.operators.sequence import with_neighbor
 from cardlens.plans.model import Artifact, _probability
 from cardlens.plans.risk import apply_vocabulary
 from cardlens.sources.fraud import parse_transaction_time
-from cardlens.session import ship_package
 from cardlens.sources.schemas import FRAUD_BASE_COLUMNS, SCORING_RAW
 
-GAP_SCHEMA = (
-    "transaction_id long, transaction_time timestamp_ntz, amount decimal(18,2), user_id long, device_type string, "
-    "merchant_category string, ip_country string, entry_mode string, gap_micros long, inter_txn_minutes double"
-)
-STATE_SCHEMA = "last_micros long, last_id long"
 OUTPUT_COLUMNS = ["transaction_id", "user_id", "transaction_time", "inter_txn_minutes", "fraud_probability", "predicted_state"]
 
 
-def _gaps(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["transaction_time", "transaction_id"], kind="mergesort").reset_index(drop=True)
-    micros = pdf["transaction_time"].astype("datetime64[us]").astype("int64").to_numpy()
-    prev = np.empty(len(pdf), dtype="float64")
-    prev[1:] = micros[:-1]
-    prev[0] = float(state.get[0]) if state.exists else np.nan
-    gap = micros.astype("float64") - prev
-    pdf["gap_micros"] = pd.array([None if np.isnan(g) else int(g) for g in gap], dtype="Int64")
-    pdf["inter_txn_minutes"] = np.where(np.isnan(gap), NO_PREVIOUS_MINUTES, gap / 60_000_000.0)
-    last = len(pdf) - 1
-    if not state.exists or (int(micros[last]), int(pdf["transaction_id"].iloc[last])) >= tuple(state.get):
-        state.update((int(micros[last]), int(pdf["transaction_id"].iloc[last])))
-    yield pdf[[c.split()[0] for c in GAP_SCHEMA.split(", ")]]
+def rows_to_score(history: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of ``history`` (with their ``batch_id``) whose gap the batch sets or changes, with gap_micros and inter_txn_minutes."""
+    known = history.where(F.col("batch_id") <= batch_id)
+    users = known.where(F.col("batch_id") == batch_id).select("user_id").distinct()
+    order = [F.col("transaction_time").asc(), F.col("transaction_id").asc()]
+    rows = with_neighbor(known.join(users, "user_id", "left_semi"), "user_id", order, ["transaction_time", "batch_id"], offset=-1, prefix="prev_")
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_transaction_time"), F.col("transaction_time"))
+    minutes = F.coalesce(gap.cast("double") / F.lit(60_000_000.0), F.lit(NO_PREVIOUS_MINUTES))
+    changed = (F.col("batch_id") == batch_id) | F.coalesce(F.col("prev_batch_id") == batch_id, F.lit(False))
+    return rows.where(changed).select(*FRAUD_BASE_COLUMNS, gap.alias("gap_micros"), minutes.alias("inter_txn_minutes"))
 
 
-def with_stream_gaps(stream: DataFrame) -> DataFrame:
-    """Add gap_micros and inter_txn_minutes from each user's previous row across batches."""
-    ship_package(stream.sparkSession)
-    return stream.groupBy("user_id").applyInPandasWithState(
-        _gaps, GAP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def latest_scores(scores: DataFrame) -> DataFrame:
+    """One row per transaction: what the last batch that scored it says."""
+    last = F.max_by(F.struct(*[c for c in scores.columns if c not in ("transaction_id", "batch_id")]), "batch_id")
+    return scores.groupBy("transaction_id").agg(last.alias("x")).select("transaction_id", "x.*")
 
 
 def score_with_gaps(rows: DataFrame, artifact: Artifact) -> DataFrame:
@@ -77,22 +57,18 @@ def score_with_gaps(rows: DataFrame, artifact: Artifact) -> DataFrame:
 def run_incremental_scoring(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str, artifact: Artifact, files_per_batch: int = 1
 ) -> DataFrame:
-    """Score every uncommitted file of ``source_dir`` (raw transaction text) and return all scores."""
+    """Score every uncommitted file of ``source_dir`` (raw transaction text) and return the latest score of each row."""
     raw = spark.readStream.schema(SCORING_RAW).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     used = raw.withColumn("transaction_time", parse_transaction_time(F.col("transaction_time"))).filter(
         F.col("transaction_time").isNotNull()
     ).select(*FRAUD_BASE_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        score_with_gaps(batch, artifact).write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{target}/history/batch_id={batch_id}")
+        schema = batch.schema.add("batch_id", IntegerType())
+        history = batch.sparkSession.read.schema(schema).parquet(f"{target}/history")
+        score_with_gaps(rows_to_score(history, batch_id), artifact).write.mode("overwrite").parquet(f"{target}/scores/batch_id={batch_id}")
 
-    q = (
-        with_stream_gaps(used)
-        .writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    q = used.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    return spark.read.parquet(target).select(*OUTPUT_COLUMNS)
+    return latest_scores(spark.read.parquet(f"{target}/scores")).select(*OUTPUT_COLUMNS)
