@@ -108,7 +108,9 @@ def judge(measured: DataFrame, limit: float = 0.5) -> DataFrame:
 
 def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source", limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns as they are."""
-    return judge(measure(docs, text_col, host_col), limit).where("kept").select("row.*")
+    # The number keeps the filter above the measures; below them Spark would write them out again for each use.
+    numbered = measure(docs, text_col, host_col).withColumn("number", F.monotonically_increasing_id())
+    return judge(numbered, limit).where(F.col("kept") & (F.col("number") >= 0)).select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
