@@ -70,6 +70,7 @@ def rejected_hosts(measured: DataFrame, limit: float = 0.5) -> DataFrame:
     hosts = measured.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n"), *[F.count_if(F.expr(failed)).alias(f"failed_{name}") for name, failed in RULES.items()]
     )
+    hosts = save_table(hosts, "host-failures")  # the prior reads it too, and would measure every text again
     n, moments = F.col("n"), []
     for name in RULES:
         failed = F.col(f"failed_{name}")
