@@ -15,10 +15,11 @@ broadcast back.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.numeric import _int_div
+from cardlens.operators.lineage import cut_lineage
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -66,6 +67,25 @@ def with_global_position(
     return global_positions(df, order, name, num_partitions)[0]
 
 
+def running_totals(groups: DataFrame, order: str, counts: list[str]) -> tuple[DataFrame, list[int]]:
+    """Add ``before_<c>`` for each count column, its sum over the groups earlier in ``order``; also the totals.
+
+    ``groups`` has one row per value of ``order``, so no range of it is much larger than another.
+    """
+    parts = groups.repartitionByRange(_partitions(groups, None), order).withColumn("_part", F.spark_partition_id())
+    parts = cut_lineage(parts)  # range bounds are sampled anew by each execution
+    sums = parts.groupBy("_part").agg(*[F.sum(c) for c in counts]).collect()  # one row per partition
+    offsets, running = [], [0] * len(counts)
+    for part, *own in sorted(sums):
+        offsets.append((part, *running))
+        running = [total + (x or 0) for total, x in zip(running, own)]
+    schema = "_part int, " + ", ".join(f"_offset_{c} long" for c in counts)
+    earlier = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = parts.join(F.broadcast(groups.sparkSession.createDataFrame(offsets, schema)), "_part")
+    before = {f"before_{c}": F.col(f"_offset_{c}") + F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in counts}
+    return placed.withColumns(before).drop("_part", *[f"_offset_{c}" for c in counts]), running
+
+
 def ntile_by_position(position: Column, n: int, buckets: int) -> Column:
     """NTILE(buckets) from a 1-based position among ``n`` rows: sizes differ by at most one,
     larger groups first."""

@@ -165,6 +165,19 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fraud_transactions")
 
 
+def run_profile_job(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the dataset profile with its segment, rule and drift parts as new folders in ``output_dir``."""
+    raw = _raw(spark, data_dir)
+    parts = {
+        "dataset_profile": fraud_dataset_profile(raw),
+        "segment_rates": fraud_segment_rates(raw),
+        "rule_baseline": rule_baseline_metrics(raw),
+        "label_drift": temporal_label_drift(load_transactions(spark, data_dir)),
+    }
+    for name, part in parts.items():
+        part.write.parquet(f"{output_dir}/{name}")
+
+
 def run_fraud_segment_rates(spark, data_dir):
     return fraud_segment_rates(_raw(spark, data_dir))
 

@@ -210,7 +210,7 @@ def review_threshold(transactions: DataFrame, review_rate: float = DEFAULT_REVIE
     spark = transactions.sparkSession
     split = chronological_split(scored_by_rule(transactions))
     cal = split.filter(F.col("split") == "calibration")
-    thr, m = exact_quantile(cal, "rule_score", 1.0 - review_rate, "transaction_id")
+    thr, m = exact_quantile(cal, "rule_score", 1.0 - review_rate)
     share = split.filter(F.col("split") == "test").agg(
         F.avg((F.col("rule_score") >= F.lit(thr)).cast("double")).alias("share_above")
     )

@@ -82,8 +82,8 @@ def ingest_fraud_transactions(
     used, quarantine = typed_transactions(raw, labelled)
     if labelled:
         check_labels(raw)
-    used.write.mode("overwrite").parquet(target)
-    quarantine.write.mode("overwrite").parquet(quarantine_target)
+    used.write.parquet(target)
+    quarantine.write.parquet(quarantine_target)
     return spark.read.parquet(target)
 
 

@@ -24,6 +24,13 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder in any store that Spark reads was last changed (milliseconds); None if there is none."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(target).getModificationTime() if store.exists(target) else None
+
+
 def require_columns(df: DataFrame, required, what: str = "input") -> None:
     """Raise naming every required column the frame lacks (schema only, no job)."""
     missing = [c for c in required if c not in df.columns]

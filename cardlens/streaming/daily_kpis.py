@@ -2,9 +2,9 @@
 
 A streaming aggregation keyed by calendar date holds one state row per day (a few
 hundred per year), so every late row, however late, revises its own date and no
-watermark has to drop anything. Each trigger writes the complete per-day result over the
-previous snapshot; the state store checkpoint makes restarts exact, and a replayed
-trigger rewrites the same snapshot.
+watermark has to drop anything. Each trigger writes the complete per-day result as a
+version of its own, so readers never meet a half-written mart; the state store checkpoint
+makes restarts exact, and a replayed trigger rewrites only its own version.
 """
 
 from __future__ import annotations
@@ -28,6 +28,13 @@ def daily_counts(attempts: DataFrame) -> DataFrame:
     )
 
 
+def current_kpis(spark: SparkSession, target: str) -> DataFrame:
+    """The latest version of the mart."""
+    versions = spark.read.parquet(target)
+    latest = versions.agg(F.max("batch_id")).scalar()
+    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+
+
 def run_daily_kpis_stream(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
@@ -35,7 +42,7 @@ def run_daily_kpis_stream(
     stream = spark.readStream.schema(PAYMENTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        daily_kpi_columns(batch).write.mode("overwrite").parquet(target)
+        daily_kpi_columns(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     q = (
         daily_counts(stream)
@@ -46,4 +53,4 @@ def run_daily_kpis_stream(
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(target)
+    return current_kpis(spark, target)

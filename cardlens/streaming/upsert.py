@@ -61,7 +61,7 @@ def current_table(spark: SparkSession, target: str) -> DataFrame:
 
 def compact(spark: SparkSession, target: str, snapshot: str) -> None:
     """Write the current table once to ``snapshot`` (a new folder) for cheap reads."""
-    current_table(spark, target).write.mode("overwrite").parquet(snapshot)
+    current_table(spark, target).write.parquet(snapshot)
 
 
 PAYMENTS_UPSERT_MERGE_SQL = """

@@ -76,7 +76,7 @@ def test_grouped_ap_matches_single_group(spark):
 def test_exact_quantile_linear(spark):
     vals = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0]
     df = spark.createDataFrame([(v, i) for i, v in enumerate(vals)], "v double, i int")
-    q, m = exact_quantile(df, "v", 0.9, "i")
+    q, m = exact_quantile(df, "v", 0.9)
     s = sorted(vals)
     h = (len(s) - 1) * 0.9
     assert m == 8 and abs(q - (s[int(h)] + (h - int(h)) * (s[int(h) + 1] - s[int(h)]))) < 1e-12
