@@ -59,18 +59,19 @@ def _candidates(entries: DataFrame, earlier: DataFrame, percent: int) -> DataFra
     """Pairs of sets, the second earlier, that their lengths, positions and prefixes allow to match: the columns a and b.
 
     Up to the smaller of the two last prefix words the common words are counted; beyond it no more can be common than
-    the set which that word belongs to has left.
+    the set which that word belongs to has left. The sets are all different, so two of one size never have all words in
+    common.
     """
     sides = lambda name, x: [F.col(c).alias(f"{name}_{c}") for c in x.columns if c != "word"]
     joined = entries.select("word", *sides("a", entries)).join(earlier.select("word", *sides("b", earlier)), "word")
-    needed = F.ceil((F.col("a_n") + F.col("b_n")) * percent / F.lit(100.0 + percent) - 1e-9)
-    smaller, larger = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
-    near = joined.where((F.col("b_place") < F.col("a_place")) & (smaller * 100 >= larger * percent))
-    room = F.max(F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))).alias("room")  # from the first common word on
-    first = lambda c: F.any_value(c).alias(c)
-    shared = near.groupBy("a_place", "b_place").agg(F.count("*").alias("common"), room, *map(first, ["a_n", "b_n", "a_last", "b_last", "a_left", "b_left"]))
+    needed = _needed(F.col("a_n"), F.col("b_n"), percent)
+    most = F.least("a_n", "b_n") - (F.col("a_n") == F.col("b_n")).cast("int")
+    near = joined.where((F.col("b_place") < F.col("a_place")) & (needed <= most))
+    room = F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))  # from this common word on
     left = F.when(F.col("a_last") < F.col("b_last"), F.col("a_left")).otherwise(F.col("b_left"))
-    return shared.where((F.col("common") + left >= needed) & (F.col("room") >= needed)).select(F.col("a_place").alias("a"), F.col("b_place").alias("b"))
+    words = near.select(F.col("a_place").alias("a"), F.col("b_place").alias("b"), (needed - left).cast("int").alias("least"), (room >= needed).alias("fits"))
+    shared = words.groupBy("a", "b").agg(F.count("*").alias("common"), F.any_value("least").alias("least"), F.bool_or("fits").alias("fits"))
+    return shared.where((F.col("common") >= F.col("least")) & F.col("fits")).select("a", "b")
 
 
 def _matches(pairs: DataFrame, split: DataFrame, percent: int) -> DataFrame:
