@@ -16,8 +16,11 @@ from cardlens.operators.scalars import with_scalars
 from cardlens.sources.tables import table_path
 
 GAP = r"[\x20\x09-\x0D]+"
-CELLS = 1 << 16  # word counts are kept in so many cells, whatever the vocabulary
-HASH_BITS = 56  # of a word's code; above them is how frequent its cell is
+CELLS = 1 << 21  # word counts are kept in so many cells of one byte, whatever the vocabulary
+CHUNK = 1 << 12  # cells that are put in order together
+HASH_BITS = 56  # of a word's code; above them is the level of its cell: twice the binary logarithm of its count + 1
+SINGLE = 2  # the level of a word that occurs once
+FREQUENT = 12  # the level from which a word's lines first meet the earliest of them only
 SMALL = 32 << 20  # bytes up to which a list of lines is broadcast
 
 
@@ -26,25 +29,38 @@ def _words(text: Column) -> Column:
 
 
 def _cell(code: Column) -> Column:
-    return F.pmod(code, F.lit(CELLS)).cast("int")
+    return code.bitwiseAND(F.lit(CELLS - 1)).cast("int")
 
 
 def word_frequency(texts: DataFrame) -> DataFrame:
-    """One row: ``frequency``, for each cell of the hash space twice the binary logarithm of its words' count."""
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
-    cells = texts.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"), F.lit(0).cast("long").alias("count"))
-    counts = words.unionByName(cells).groupBy("cell").agg(F.sum("count").alias("count"))
-    ordered = F.sort_array(F.collect_list(F.struct("cell", F.floor(2 * F.log2(F.col("count") + 1)).cast("long").alias("level"))))
-    return counts.agg(F.transform(ordered, lambda x: x["level"]).alias("frequency"))
+    """One row: ``frequency``, the level of each cell of the hash space, an array of ``CELLS`` bytes."""
+    words = texts.select(F.explode(F.split(F.lower("text"), GAP)).alias("word")).where("word != ''").select(_cell(F.xxhash64("word")).alias("cell"), F.lit(1).alias("n"))
+    cells = texts.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"), F.lit(0).alias("n"))
+    counts = words.unionByName(cells).groupBy("cell").agg(F.sum("n").alias("count"))
+    level = F.floor(2 * F.log2(F.col("count") + 1)).cast("tinyint").alias("level")
+    in_order = lambda rows, value: F.transform(F.sort_array(F.collect_list(rows)), lambda x: x[value])
+    chunks = counts.groupBy(F.floor(F.col("cell") / CHUNK).alias("chunk")).agg(in_order(F.struct("cell", level), "level").alias("levels"))
+    return chunks.agg(F.flatten(in_order(F.struct("chunk", "levels"), "levels")).alias("frequency"))
 
 
 def _codes(text: Column) -> Column:
     """The line's distinct words as numbers that sort from rare to frequent; needs the column ``frequency``."""
     mask = F.lit((1 << HASH_BITS) - 1)
-    level = lambda h: F.coalesce(F.get("frequency", _cell(h)), F.lit(0).cast("long"))
+    level = lambda h: F.coalesce(F.get("frequency", _cell(h)), F.lit(0).cast("tinyint")).cast("long")
     return F.sort_array(F.transform(F.array_distinct(F.transform(_words(text), lambda w: F.xxhash64(w))), lambda h: F.shiftleft(level(h), HASH_BITS).bitwiseOR(h.bitwiseAND(mask))))
 
 
+def _level(code: Column) -> Column:
+    return F.shiftright(code, HASH_BITS)
+
+
+def _parities(codes: Column) -> Column:
+    """64 bits, each telling whether an odd number of the words fall on it: sets differ in as many words as bits, or more."""
+    # F.shiftleft takes no column as the number of bits.
+    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, code: bits.bitwiseXOR(bit(code)))
+
+
 def _needed(a: Column, b: Column, percent: int) -> Column:
     """Common words that sets of these sizes need."""
     return F.ceil((a + b) * percent / F.lit(100.0 + percent) - 1e-9)
@@ -56,22 +72,19 @@ def _small(places: DataFrame) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets, the second earlier, that their lengths, positions and prefixes allow to match: the columns a and b.
+    """Pairs of sets, the second earlier, that their lengths, positions and parities allow to match: the columns a and b.
 
-    Up to the smaller of the two last prefix words the common words are counted; beyond it no more can be common than
-    the set which that word belongs to has left. The sets are all different, so two of one size never have all words in
-    common.
+    At the first word that two sets share, no more can be common than either has left from there on. The sets are all
+    different, so two of one size never have all words in common.
     """
-    sides = lambda name, x: [F.col(c).alias(f"{name}_{c}") for c in x.columns if c != "word"]
-    joined = entries.select("word", *sides("a", entries)).join(earlier.select("word", *sides("b", earlier)), "word")
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("place", "n", "at", "bits")]
+    joined = entries.select("word", *side("a")).join(earlier.select("word", *side("b")), "word")
     needed = _needed(F.col("a_n"), F.col("b_n"), percent)
     most = F.least("a_n", "b_n") - (F.col("a_n") == F.col("b_n")).cast("int")
-    near = joined.where((F.col("b_place") < F.col("a_place")) & (needed <= most))
-    room = F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))  # from this common word on
-    left = F.when(F.col("a_last") < F.col("b_last"), F.col("a_left")).otherwise(F.col("b_left"))
-    words = near.select(F.col("a_place").alias("a"), F.col("b_place").alias("b"), (needed - left).cast("int").alias("least"), (room >= needed).alias("fits"))
-    shared = words.groupBy("a", "b").agg(F.count("*").alias("common"), F.any_value("least").alias("least"), F.bool_or("fits").alias("fits"))
-    return shared.where((F.col("common") >= F.col("least")) & F.col("fits")).select("a", "b")
+    left = F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
+    differing = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
+    near = (needed <= F.least(most, left)) & (differing <= F.col("a_n") + F.col("b_n") - 2 * needed)
+    return joined.where(near & (F.col("b_place") < F.col("a_place"))).select(F.col("a_place").alias("a"), F.col("b_place").alias("b")).distinct()
 
 
 def _matches(pairs: DataFrame, split: DataFrame, percent: int) -> DataFrame:
@@ -93,8 +106,9 @@ def repeated_lines(docs: DataFrame, percent: int = 85, least_words: int = 5, id_
     words are left alone, as are null texts and documents without an id. Rows that repeat an id share their lines'
     places; a place never counts as earlier than itself.
 
-    Lines with equal sets are first reduced to the earliest. Each set then meets the earliest set of every prefix word,
-    which settles large groups of similar lines without pairing them; only what is left meets all earlier sets.
+    Lines with equal sets are first reduced to the earliest. Each set then meets the earliest set of every
+    frequent prefix word, which settles large groups of similar lines without pairing them; only what is left meets all
+    earlier sets.
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     frequency = save_table(word_frequency(texts), "word-frequency")
@@ -102,14 +116,17 @@ def repeated_lines(docs: DataFrame, percent: int = 85, least_words: int = 5, id_
     coded = with_scalars(split, frequency).select("place", _codes(F.col("text")).alias("codes"))
     n = F.size("codes")
     lines = save_table(coded.select(
-        "place", F.xxhash64("codes").alias("words"), n.alias("n"),
+        "place", F.xxhash64("codes").alias("words"), n.alias("n"), _parities(F.col("codes")).alias("bits"),
         F.slice("codes", 1, n - F.ceil(n * percent / F.lit(100.0) - 1e-9).cast("int") + 1).alias("prefix"),
     ), "lines").where(F.col("n") >= least_words)  # a filter before the write would split every line twice
 
-    sets = save_table(lines.groupBy("words").agg(F.min("place").alias("place"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix")), "line-classes")
-    entries = sets.select("place", "n", F.element_at("prefix", -1).alias("last"), (F.col("n") - F.size("prefix")).alias("left"), F.posexplode("prefix").alias("at", "word"))
-    earliest = entries.groupBy("word").agg(F.min(F.struct("place", "n", "last", "left", "at")).alias("x"), F.count("*").alias("size")).where("size > 1").select("word", "x.*")
-    settled = _matches(_candidates(entries, earliest, percent), split, percent)
+    first = [F.any_value(c).alias(c) for c in ("n", "bits", "prefix")]
+    sets = save_table(lines.groupBy("words").agg(F.min("place").alias("place"), *first), "line-classes")
+    shared = sets.select("place", "n", "bits", F.posexplode("prefix").alias("at", "code")).where(_level(F.col("code")) > SINGLE)
+    entries = shared.select(F.hash("code").alias("word"), "place", "n", "at", "bits")  # words that share a hash only add candidates
+    frequent = shared.where(_level(F.col("code")) >= FREQUENT).select(F.hash("code").alias("word"), "place", "n", "at", "bits")
+    earliest = frequent.groupBy("word").agg(F.min(F.struct("place", "n", "at", "bits")).alias("x")).select("word", "x.*")
+    settled = _matches(_candidates(frequent, earliest, percent), split, percent)
     others = entries.join(settled, "place", "left_anti")
     matches = settled.unionByName(_matches(_candidates(others, entries, percent), split, percent))
 
