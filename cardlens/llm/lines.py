@@ -66,9 +66,9 @@ def _needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / F.lit(100.0 + percent) - 1e-9)
 
 
-def _small(places: DataFrame) -> DataFrame:
-    """``places`` to be broadcast if their number shows that they are small; else Spark joins them as it sees fit."""
-    return F.broadcast(places) if places.count() * 32 <= SMALL else places
+def _small(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+    """``rows`` to be broadcast if their counted size shows that they are small; else Spark joins them as it sees fit."""
+    return F.broadcast(rows) if (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= SMALL else rows
 
 
 def _candidates(entries: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
@@ -145,7 +145,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     kept = lambda lines: F.flatten(F.transform(F.sequence(F.lit(0), size), lambda i: F.slice(lines, after(i) + 1, F.coalesce(F.get("gone", i), F.size(lines)) - after(i))))
     # The one-element array names the split text, so that it is split once and not for every run of lines.
     text = F.array_join(F.transform(F.array(F.split(F.col("row")[text_col], "\n")), kept)[0], "\n")
-    rows = docs.select(F.struct("*").alias("row")).join(gone, F.col("row")[id_col] == F.col("gone_id"), "left")
+    rows = docs.select(F.struct("*").alias("row")).join(_small(gone, 48 + 4 * F.size("gone")), F.col("row")[id_col] == F.col("gone_id"), "left")
     return rows.select(*[F.when(F.col("gone").isNotNull(), text).otherwise(F.col("row")[c]).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
