@@ -4,6 +4,8 @@ label calibration."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +19,12 @@ from cardlens.session import ship_package
 from cardlens.sources.fraud import load_transactions, typed_transactions
 from cardlens.sources.schemas import CATEGORY_COLUMNS
 from cardlens.sources.tables import read_table
+from cardlens.sources.versions import publish
 
 # Rule baseline: keyed entry at these merchant categories.
 RULE_ENTRY_MODE = "Manual_Keyed"
 RULE_CATEGORIES = ("Digital Goods", "Travel")
-DEVELOPMENT_SHARE = 0.70
+DEVELOPMENT_SHARE = Fraction(7, 10)
 TARGET_RATE = 0.05
 OFFSET_LOW, OFFSET_HIGH, HALVINGS = -10.0, 2.0, 80
 
@@ -53,11 +56,11 @@ def rule_baseline_metrics(raw: DataFrame) -> DataFrame:
     )
 
 
-def temporal_label_drift(transactions: DataFrame, share: float = DEVELOPMENT_SHARE) -> DataFrame:
+def temporal_label_drift(transactions: DataFrame, share: Fraction = DEVELOPMENT_SHARE) -> DataFrame:
     """Label rate (6 dp) of the first floor(share n) rows in (time, id) order against the rest."""
     ranked, n = global_positions(transactions.select("transaction_time", "transaction_id", "is_fraud"),
                                  [F.col("transaction_time").asc(), F.col("transaction_id").asc()], "_pos")
-    cut = int(n * share)
+    cut = int(n * share)  # exact, as the share is a fraction: a double would lose the last row of 90 at 0.7
     dev = F.col("_pos") <= cut
     agg = ranked.agg(
         F.count_if(dev).alias("development_rows"),
@@ -166,7 +169,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_profile_job(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Write the dataset profile with its segment, rule and drift parts as new folders in ``output_dir``."""
+    """Write the dataset profile with its segment, rule and drift parts as tables in ``output_dir``, in place of those of an earlier run."""
     raw = _raw(spark, data_dir)
     parts = {
         "dataset_profile": fraud_dataset_profile(raw),
@@ -175,7 +178,7 @@ def run_profile_job(spark: SparkSession, data_dir: str, output_dir: str) -> None
         "label_drift": temporal_label_drift(load_transactions(spark, data_dir)),
     }
     for name, part in parts.items():
-        part.write.parquet(f"{output_dir}/{name}")
+        publish(part, f"{output_dir}/{name}")
 
 
 def run_fraud_segment_rates(spark, data_dir):

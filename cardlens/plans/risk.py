@@ -8,7 +8,7 @@ kiosk account with a large share of rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.numeric import ratio
@@ -111,13 +111,13 @@ def capacity_review_queue(transactions: DataFrame, review_rate: float = DEFAULT_
 
 def chronological_split(
     df: DataFrame, calibration: float = DEFAULT_CALIBRATION, test: float = DEFAULT_TEST, validate: bool = True,
-    num_partitions: int | None = None,
+    num_partitions: int | None = None, then: tuple[Column, ...] = (),
 ) -> DataFrame:
     """Add ``position`` (0-based in (time, id) order) and ``split``: the first
-    floor(n(1-c-t)) rows train, up to floor(n(1-t)) calibration, the rest test."""
+    floor(n(1-c-t)) rows train, up to floor(n(1-t)) calibration, the rest test. ``then`` orders copies of a row."""
     if not (calibration > 0 and test > 0 and calibration + test < 1):
         raise ValueError("calibration and test shares must be > 0 with a sum below 1")
-    ranked, n = global_positions(df, [F.col("transaction_time").asc(), F.col("transaction_id").asc()], "_split_pos", num_partitions)
+    ranked, n = global_positions(df, [F.col("transaction_time").asc(), F.col("transaction_id").asc(), *then], "_split_pos", num_partitions)
     train_end = int(n * (1 - calibration - test))
     cal_end = int(n * (1 - test))
     pos = F.col("_split_pos") - 1
@@ -186,16 +186,12 @@ def category_vocabulary(train: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame
 
 
 def apply_vocabulary(df: DataFrame, vocab: DataFrame, columns=CATEGORY_COLUMNS, suffix: str = "_code") -> DataFrame:
-    """Add ``<column>_code`` per categorical column; values absent from the vocabulary get -1.
-
-    The vocabulary holds the distinct values of four low-cardinality columns, so it is
-    broadcast.
-    """
+    """Add ``<column>_code`` per categorical column; values absent from the vocabulary get -1."""
     out = df
     for c in columns:
         v = vocab.filter(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(c + suffix))
         out = out.withColumn(f"_n_{c}", normalized_category(F.col(c))).join(
-            F.broadcast(v), F.col(f"_n_{c}") == F.col(f"_v_{c}"), "left"
+            v, F.col(f"_n_{c}") == F.col(f"_v_{c}"), "left"
         )
         out = out.withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(-1)).cast("int")).drop(f"_n_{c}", f"_v_{c}")
     return out

@@ -9,6 +9,7 @@ has not named one.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +76,8 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(staging, "cardlens"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The name of a new folder for one run's results below the shared checkpoint folder; nothing is created yet."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

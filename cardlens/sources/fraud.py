@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlens.sources.schemas import FRAUD_BASE_COLUMNS
 from cardlens.sources.tables import read_source, read_table, require_columns
+from cardlens.sources.versions import publish
 
 # Day-first text: dd/MM/yyyy HH:mm with optional :ss.
 DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
@@ -82,9 +83,8 @@ def ingest_fraud_transactions(
     used, quarantine = typed_transactions(raw, labelled)
     if labelled:
         check_labels(raw)
-    used.write.parquet(target)
-    quarantine.write.parquet(quarantine_target)
-    return spark.read.parquet(target)
+    publish(quarantine, quarantine_target)
+    return publish(used, target)
 
 
 def load_transactions(spark: SparkSession, data_dir: str, name: str = "fraud_transactions") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType
 
 from cardlens.functions.risk import NO_PREVIOUS_MINUTES, flag_columns
 from cardlens.operators.sequence import with_neighbor
-from cardlens.plans.model import Artifact, _probability
+from cardlens.plans.model import Artifact, fraud_probability
 from cardlens.plans.risk import apply_vocabulary
 from cardlens.sources.fraud import parse_transaction_time
 from cardlens.sources.schemas import FRAUD_BASE_COLUMNS, SCORING_RAW
@@ -48,7 +48,7 @@ def score_with_gaps(rows: DataFrame, artifact: Artifact) -> DataFrame:
         flag_columns(F.col("gap_micros"), hour)
     )
     coded = apply_vocabulary(feats, artifact.vocabulary)
-    scored = _probability(artifact.model, coded)
+    scored = fraud_probability(artifact.model, coded)
     return scored.withColumn("predicted_state", (F.col("fraud_probability") >= F.lit(artifact.threshold)).cast("int")).select(
         *OUTPUT_COLUMNS
     )

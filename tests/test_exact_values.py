@@ -11,6 +11,7 @@ from cardlens.functions.numeric import pct_rounded
 from cardlens.functions.payments import clock_hour, intent_id
 from cardlens.plans.payment_kpis import card_brand_profitability
 from cardlens.plans.risk import feature_table
+from cardlens.sources.versions import read_current
 from cardlens.sources.fraud import LabelError, ingest_fraud_transactions, parse_transaction_time
 from cardlens.sources.policy import PolicyError, load_decline_policy
 from cardlens.streaming.scoring import latest_scores, rows_to_score
@@ -51,7 +52,7 @@ def test_labels_are_checked_in_rows_without_a_time_too(spark, tmp_path):
     with pytest.raises(LabelError):
         ingest_fraud_transactions(spark, source, target, quarantine)
     frame.where("is_fraud = 1 or transaction_id = 2").withColumn("is_fraud", F.lit(0)).write.mode("overwrite").parquet(source)
-    assert ingest_fraud_transactions(spark, source, target, quarantine).count() == 1 and spark.read.parquet(quarantine).count() == 1
+    assert ingest_fraud_transactions(spark, source, target, quarantine).count() == 1 and read_current(spark, quarantine).count() == 1
 
 
 def test_an_error_names_every_faulty_code(spark):

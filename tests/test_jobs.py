@@ -7,6 +7,7 @@ from cardlens.operators.metrics import auc_ap, exact_quantile
 from cardlens.plans import model, profile, recovery
 from cardlens.sources import contracts
 from cardlens.sources.fraud import load_transactions
+from cardlens.sources.versions import read_current
 from tests.conftest import data_dir
 
 
@@ -18,19 +19,31 @@ def same_rows(a, b):
 def test_recovery_job_writes_summary_and_scenarios(spark, tmp_path):
     data = data_dir("sf0.001")
     recovery.run_recovery_job(spark, data, str(tmp_path))
-    same_rows(spark.read.parquet(f"{tmp_path}/recovery_by_decline_status"), recovery.run_recovery_by_decline_status(spark, data))
-    same_rows(spark.read.parquet(f"{tmp_path}/recovery_scenarios"), recovery.run_recovery_scenarios(spark, data))
-    with pytest.raises(AnalysisException):  # an earlier result is never replaced
-        recovery.run_recovery_job(spark, data, str(tmp_path))
+    same_rows(read_current(spark, f"{tmp_path}/recovery_by_decline_status"), recovery.run_recovery_by_decline_status(spark, data))
+    same_rows(read_current(spark, f"{tmp_path}/recovery_scenarios"), recovery.run_recovery_scenarios(spark, data))
+    recovery.run_recovery_job(spark, data, str(tmp_path), rates=[0.2])  # a second run replaces the first one's tables
+    assert {x[0] for x in read_current(spark, f"{tmp_path}/recovery_scenarios").select("scenario_recovery_lift_pct").distinct().collect()} == {20.0}
 
 
 def test_profile_job_writes_all_parts(spark, tmp_path):
     data = data_dir("sf0.001")
     profile.run_profile_job(spark, data, str(tmp_path))
-    same_rows(spark.read.parquet(f"{tmp_path}/dataset_profile"), profile.run_fraud_dataset_profile(spark, data))
-    same_rows(spark.read.parquet(f"{tmp_path}/segment_rates"), profile.run_fraud_segment_rates(spark, data))
-    same_rows(spark.read.parquet(f"{tmp_path}/rule_baseline"), profile.run_rule_baseline_metrics(spark, data))
-    same_rows(spark.read.parquet(f"{tmp_path}/label_drift"), profile.run_temporal_label_drift(spark, data))
+    same_rows(read_current(spark, f"{tmp_path}/dataset_profile"), profile.run_fraud_dataset_profile(spark, data))
+    same_rows(read_current(spark, f"{tmp_path}/segment_rates"), profile.run_fraud_segment_rates(spark, data))
+    same_rows(read_current(spark, f"{tmp_path}/rule_baseline"), profile.run_rule_baseline_metrics(spark, data))
+    same_rows(read_current(spark, f"{tmp_path}/label_drift"), profile.run_temporal_label_drift(spark, data))
+
+
+def test_training_job_can_run_again(spark, tmp_path):
+    data = data_dir("sf0.001")
+    for rounds in (1, 2):
+        trained = model.run_training_job(spark, data, str(tmp_path), rounds=rounds)
+    same_rows(read_current(spark, f"{tmp_path}/scored_test"), model.scored_test_rows(trained))
+    same_rows(read_current(spark, f"{tmp_path}/metrics"), model.training_metrics(trained))
+    assert read_current(spark, f"{tmp_path}/feature_importance").count() == len(model.FEATURES)
+    assert read_current(spark, f"{tmp_path}/inference_sample").columns == model.FRAUD_BASE_COLUMNS
+    artifact = model.load_artifact(spark, f"{tmp_path}/artifact")
+    assert artifact.threshold == trained.threshold and artifact.model.getNumTrees == 2
 
 
 def test_scoring_job_reads_an_artifact_by_address(spark, tmp_path):

@@ -65,3 +65,8 @@ def test_dataset_preserved_detects_a_changed_value(spark):
     changed = raw.withColumn("amount", F.when(F.col("transaction_id") == raw.first().transaction_id, F.col("amount") + 1).otherwise(F.col("amount")))
     r = profile.dataset_preserved(raw, changed).collect()[0]
     assert not r.preserved and r.missing_rows >= 1 and r.extra_rows >= 1
+
+
+def test_the_cut_of_the_label_drift_is_exact(spark):
+    rows = spark.range(90).selectExpr("timestamp_ntz '2025-01-06 00:00:00' as transaction_time", "id as transaction_id", "cast(id % 2 as int) as is_fraud")
+    assert tuple(profile.temporal_label_drift(rows).first()) == (63, 0.492063, 27, 0.518519)

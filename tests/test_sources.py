@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlens.sources import fraud, payments
+from cardlens.sources.policy import load_decline_policy, write_policy
 from cardlens.sources.schemas import LEGACY_TO_CANONICAL
 from cardlens.sources.tables import MissingColumnsError
+from cardlens.sources.versions import read_current
 from tests.conftest import data_dir
 
 LEGACY_COLS = "Transaction_ID string, User_ID long, Timestamp string, Amount string, Issuer_Bank string, Card_Brand string, Status string"
@@ -60,6 +62,40 @@ def test_ingest_requires_columns_and_fills_the_optional_fee(spark):
     assert not os.path.exists(os.path.join(src, "out2"))
 
 
+def test_a_second_ingest_gives_the_same_table(spark, tmp_path):
+    source = os.path.join(data_dir("sf0.001"), "payments.parquet")
+    first = payments.ingest_payments(spark, source, f"{tmp_path}/attempts")
+    again = payments.ingest_payments(spark, source, f"{tmp_path}/attempts")
+    assert first.count() == again.count() == read_current(spark, f"{tmp_path}/attempts").count() and first.exceptAll(again).count() == 0
+
+
+def test_legacy_job_writes_rows_and_quarantine(spark, tmp_path):
+    source = os.path.join(data_dir("sf0.001"), "legacy_payments.parquet")
+    counts = payments.ingest_legacy_payments(spark, source, f"{tmp_path}/clean", f"{tmp_path}/bad")
+    clean, bad = payments.parse_legacy_payments(spark.read.parquet(source))
+    assert read_current(spark, f"{tmp_path}/clean").exceptAll(clean).count() == 0
+    assert {tuple(x) for x in counts.collect()} == {tuple(x) for x in payments.quarantine_counts(bad).collect()}
+    with pytest.raises(payments.QuarantineError):
+        payments.ingest_legacy_payments(spark, source, f"{tmp_path}/none", f"{tmp_path}/none", fail_on_quarantine=True)
+    assert not os.path.exists(f"{tmp_path}/none")
+
+
+def test_policy_and_legacy_layout_are_written(spark, tmp_path):
+    table = lambda name: spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+    codes = load_decline_policy(table("decline_codes"))
+    write_policy(codes, f"{tmp_path}/policy")
+    assert read_current(spark, f"{tmp_path}/policy").exceptAll(codes).count() == 0
+    written = payments.write_legacy_payments(table("payments"), f"{tmp_path}/legacy")
+    assert written.columns == list(LEGACY_TO_CANONICAL) and written.count() == table("payments").count()
+
+
+def test_only_spaces_are_trimmed_from_legacy_text(spark):
+    # Made-up times and amounts with white space around them.
+    df = spark.createDataFrame([(" 2025-01-06 10:00:00 ", " 5.10 "), ("2025-01-06 10:00:00\n", "5.10\n"), ("\n2025-01-06 10:00:00", "\n5.10")], "t string, a string")
+    got = df.select(payments.parse_legacy_time(F.col("t")).isNotNull(), payments.parse_legacy_amount(F.col("a")).isNotNull()).collect()
+    assert [tuple(x) for x in got] == [(True, True), (False, False), (False, False)]
+
+
 def test_legacy_layout_round_trip(spark):
     pay = spark.read.parquet(os.path.join(data_dir("sf0.001"), "payments.parquet"))
     leg = payments.to_legacy_payments(pay)
