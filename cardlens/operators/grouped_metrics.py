@@ -1,9 +1,8 @@
 """Average precision per group when every group has the same rows and the same labels
 (a permutation test: each group is the holdout set with one feature shuffled).
 
-Groups are numbered 0..G-1. One range-partitioned position over (group, score, id) gives
-each row its place; since every group holds exactly m rows and P positives, group g starts
-at g*m among all rows and at g*P among positives, so local positions need no extra pass.
+Groups are numbered 0..G-1 and hold exactly m rows and P positives each, so group g comes after g*m rows and g*P
+positives. Rows are counted by group and score before anything is put in order.
 """
 
 from __future__ import annotations
@@ -11,17 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.ranking import global_positions
+from cardlens.operators.ranking import running_totals
 
 
-def grouped_average_precision(df: DataFrame, group: str, score: str, label: str, id_col: str, m: int, positives: int) -> DataFrame:
+def grouped_average_precision(df: DataFrame, group: str, score: str, label: str, m: int, positives: int) -> DataFrame:
     """``(group, ap)`` for each group; ``m`` rows and ``positives`` positives per group."""
-    base = df.select(F.col(group).cast("long").alias("g"), F.col(score).cast("double").alias("s"),
-                     F.col(label).cast("int").alias("y"), F.col(id_col).alias("i"))
-    ranked, _ = global_positions(base, [F.col("g").asc(), F.col("s").asc(), F.col("i").desc()], "pos")
-    hist = ranked.groupBy("g", "s").agg(F.sum("y").alias("p"), (F.min("pos") - F.col("g") * F.lit(m)).alias("lo"))
-    pos_ranked, _ = global_positions(base.filter(F.col("y") == 1), [F.col("g").asc(), F.col("s").asc(), F.col("i").asc()], "ppos")
-    phist = pos_ranked.groupBy("g", "s").agg((F.min("ppos") - F.col("g") * F.lit(positives)).alias("plo"))
-    P = float(positives)
-    term = (F.col("p").cast("double") / F.lit(P)) * (F.lit(P) - F.col("plo") + 1.0) / (F.lit(float(m)) - F.col("lo") + 1.0)
-    return hist.filter(F.col("p") > 0).join(phist, ["g", "s"]).groupBy("g").agg(F.sum(term).alias("ap")).withColumnRenamed("g", group)
+    step = F.struct(F.col(group).cast("long").alias("g"), F.col(score).cast("double").alias("s")).alias("x")
+    counts = df.groupBy(step).agg(F.count(F.lit(1)).alias("c"), F.count_if(F.col(label) == 1).alias("p"))
+    steps = running_totals(counts, "x", ["c", "p"])[0].where("p > 0")
+    g = F.col("x.g")
+    precision = ((g + 1) * F.lit(positives) - F.col("before_p")) / ((g + 1) * F.lit(m) - F.col("before_c"))
+    return steps.groupBy(g.alias(group)).agg(F.sum(F.col("p") / F.lit(float(positives)) * precision).alias("ap"))

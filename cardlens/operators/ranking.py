@@ -97,3 +97,18 @@ def ntile_by_position(position: Column, n: int, buckets: int) -> Column:
         return first.cast("int")
     rest = F.lit(r) + _int_div(pos - 1 - F.lit(big), F.lit(q)) + 1
     return F.when(pos <= big, first).otherwise(rest).cast("int")
+
+
+def shuffled(number: Column, n: int, *seed: Column, rounds: int = 48) -> Column:
+    """``number`` (from 0, below ``n``) mapped one to one onto the same range, at random for each value of ``seed``.
+
+    Each round pairs every number with the one that adds up to a random key, and swaps the two if a hash of the larger
+    says so ("swap or not"). No row needs to know another one.
+    """
+    size = F.lit(n).cast("long")
+
+    def swap(x: Column, i: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(*seed, i), size) - x, size)
+        return F.when(F.xxhash64(*seed, i, F.greatest(x, other)) > 0, other).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), number.cast("long"), swap)

@@ -3,9 +3,12 @@ import os
 import tempfile
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cardlens.operators.ranking import shuffled
 from cardlens.plans import model, risk
 from cardlens.sources.fraud import load_transactions
 from tests.conftest import data_dir
@@ -69,3 +72,38 @@ def test_single_class_part_is_rejected(spark):
     alternating = df.withColumn("is_fraud", (F.col("transaction_id") % 2).cast("int"))
     parts = {r.split: r["count"] for r in risk.chronological_split(alternating).groupBy("split").count().collect()}
     assert parts == {"train": 6, "calibration": 2, "test": 2}
+
+
+def test_shuffled_numbers_are_a_permutation(spark):
+    for n in (1, 2, 7, 1000):
+        seen = [[r[0] for r in spark.range(n).select(shuffled(F.col("id"), n, F.lit(seed))).collect()] for seed in (1, 2)]
+        assert sorted(seen[0]) == sorted(seen[1]) == list(range(n))
+    moved = np.corrcoef(seen[0], range(n))[0, 1]
+    assert seen[0] != seen[1] and abs(moved) < 0.15 and abs(np.corrcoef(*seen)[0, 1]) < 0.15
+
+
+def test_importance_equals_a_shuffle_by_hand(spark):
+    """Shuffle each column of the holdout in pandas by the same mapping, score it and sum up its average precision."""
+    tm = model.train_model(load_transactions(spark, data_dir("sf0.001")).dropDuplicates(["transaction_id"]), rounds=3)
+    repeats, seed = 2, 7
+    got = {r.feature: (r.importance_mean, r.importance_std) for r in model.permutation_importance(tm, repeats, seed).collect()}
+    rows = tm.test_features.toPandas().sort_values(["transaction_time", "transaction_id"]).reset_index(drop=True)
+    n, groups = len(rows), len(model.FEATURES) * repeats
+    mapping = spark.range(n).select(*[shuffled(F.col("id"), n, F.lit(seed), F.lit(g).cast("long")) for g in range(1, groups + 1)]).toPandas()
+
+    def frame(g, feature=None):
+        changed = rows.assign(g=g)
+        if feature:
+            changed[feature] = rows[feature].to_numpy()[mapping.iloc[:, g - 1].to_numpy()]
+        return changed[["g", "transaction_id", "is_fraud", *model.FEATURES]]
+
+    copies = pd.concat([frame(0), *[frame(1 + i * repeats + r, f) for i, f in enumerate(model.FEATURES) for r in range(repeats)]])
+    scored = model.fraud_probability(tm.model, spark.createDataFrame(copies)).select("g", "is_fraud", "fraud_probability").toPandas()
+    ap = {}
+    for g, own in scored.groupby("g"):
+        steps = own.groupby("fraud_probability")["is_fraud"].agg(["sum", "count"]).sort_index(ascending=False)
+        total = steps.cumsum()
+        ap[g] = (steps["sum"] * total["sum"] / total["count"]).sum() / own["is_fraud"].sum()
+    for i, f in enumerate(model.FEATURES):
+        drops = [ap[0] - ap[1 + i * repeats + r] for r in range(repeats)]
+        assert got[f] == pytest.approx((np.mean(drops), np.std(drops)), abs=1e-9)

@@ -69,7 +69,7 @@ def test_grouped_ap_matches_single_group(spark):
     rows = skewed_rows(300, 3)
     df = spark.createDataFrame([(g, s, y, i) for g in range(3) for s, y, i in rows], "g long, s double, y int, i int")
     P = sum(y for _, y, _ in rows)
-    out = {r.g: r.ap for r in grouped_average_precision(df, "g", "s", "y", "i", len(rows), P).collect()}
+    out = {r.g: r.ap for r in grouped_average_precision(df, "g", "s", "y", len(rows), P).collect()}
     assert len(out) == 3 and all(abs(v - brute_ap(rows)) < 1e-12 for v in out.values())
 
 
