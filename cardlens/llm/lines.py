@@ -137,9 +137,13 @@ def repeated_lines(docs: DataFrame, percent: int = 85, least_words: int = 5, id_
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with the repeated lines taken out of their texts; other columns and texts without such lines stay as they are."""
+    """``docs`` with the repeated lines taken out of their texts; other columns and texts without such lines stay as they are.
+
+    Where several rows share an id, a line's place does not tell whose it is, so their texts stay whole.
+    """
     gone = repeated_lines(docs, id_col=id_col, text_col=text_col, **options).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("gone"))
-    gone = save_table(gone.select(F.col("doc_id").alias("gone_id"), "gone"), "lines-to-remove")
+    shared = docs.groupBy(F.col(id_col).cast("long").alias("doc_id")).agg(F.count("*").alias("rows")).where("rows > 1")
+    gone = save_table(gone.join(shared, "doc_id", "left_anti").select(F.col("doc_id").alias("gone_id"), "gone"), "lines-to-remove")
     size = F.size("gone")
     after = lambda i: F.when(i == 0, F.lit(0)).otherwise(F.get("gone", i - 1) + 1)  # the first line after the i-th that goes
     kept = lambda lines: F.flatten(F.transform(F.sequence(F.lit(0), size), lambda i: F.slice(lines, after(i) + 1, F.coalesce(F.get("gone", i), F.size(lines)) - after(i))))

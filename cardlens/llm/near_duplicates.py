@@ -173,8 +173,12 @@ def _small(ids: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the rows that have a near duplicate with a smaller id; columns stay as they are."""
+    """``docs`` without the rows that have a near duplicate with a smaller id; columns stay as they are.
+
+    Where several rows share an id, the id does not tell which text has the duplicate, so all of them stay.
+    """
     dropped = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where("not kept").select(F.col("doc_id").alias(id_col)).distinct()
+    dropped = dropped.join(docs.groupBy(id_col).agg(F.count("*").alias("rows")).where("rows > 1"), id_col, "left_anti")
     return docs.join(_small(save_table(dropped, "near-duplicates")), id_col, "left_anti").select(docs.columns)
 
 

@@ -1,12 +1,13 @@
 """Near duplicates and repeated lines against comparisons of all pairs."""
 
+import random
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from cardlens.llm import lines, near_duplicates
 from cardlens.llm.components import components
-from tests.llm.corpora import documents, lower, texts, words_of
+from tests.llm.corpora import documents, lower, sentence, texts, words_of
 
 
 def shingles(text):
@@ -36,6 +37,17 @@ def test_documents_without_id_and_empty_tables(spark):
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_rows_that_share_an_id_lose_no_text(spark):
+    rng = random.Random(8)
+    first, second, third = (sentence(rng, 60) for _ in range(3))
+    rows = [(3, first, "s"), (4, first, "s"), (5, second, "s"), (5, f"{first} more", "s"), (6, f"{third}\n{second}", "s"), (6, first, "s"), (7, third, "s")]
+    docs = documents(spark, rows)
+    kept = sorted((x.doc_id, x.text) for x in near_duplicates.keep_one_of_each(docs).collect())
+    assert kept == sorted((i, text) for i, text, _ in rows if i != 4)
+    cleaned = sorted((x.doc_id, x.text) for x in lines.without_repeated_lines(docs).collect())
+    assert cleaned == sorted((i, "" if i in (4, 7) else text) for i, text, _ in rows)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(3, 2), (5, 5), (None, 4)], "a long, b long")
     assert {tuple(x) for x in components(links).collect()} == {(i, 10) for i in range(11, 61)} | {(3, 2)}
