@@ -14,6 +14,9 @@ broadcast back.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,6 +89,61 @@ def running_totals(groups: DataFrame, order: str, counts: list[str]) -> tuple[Da
     return placed.withColumns(before).drop("_part", *[f"_offset_{c}" for c in counts]), running
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Store ``df`` with a number ``_row`` for each row, so that repeated rows have an order too."""
+    return cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def first_above(n: int, share: float) -> int:
+    """The first place (from 0) among ``n`` rows whose position, divided by ``n``, is above ``share`` (below 1)."""
+    place = max(int(n * share) - 2, 0)
+    while n and (place + 1) / n <= share:
+        place += 1
+    return place
+
+
+def at_or_after(rows: DataFrame, order: list[str], places: list[int]) -> list[Column]:
+    """For each place (from 0) in ascending ``order``, NULLs first, a condition that holds for the row there and all later ones.
+
+    No row is sorted. Rows are counted by the first column; then those that share the value found are counted by the next
+    column, and so on until one row is left. ``order`` must end in a column that tells all rows apart and hold no NaN. A
+    place beyond the last row gives a condition that never holds.
+    """
+
+    def literal(key: tuple) -> Column:
+        typed = [F.lit(None if v is None else str(v)).cast(rows.schema[c].dataType).alias(c) for c, v in zip(order, key)]
+        return F.struct(*typed)
+
+    # Per place: the values that its row is known to have, and its place among the rows that share them.
+    known: dict[int, tuple[tuple, int]] = {place: ((), place) for place in places}
+    single = set()  # places whose values no other row has
+    for depth in range(len(order)):
+        unsure = {place: found for place, found in known.items() if place not in single}
+        if not unsure:
+            break
+        among, starts = rows, {(): 0}
+        if depth:
+            shared = F.struct(*order[:depth])
+            among = rows.where(reduce(or_, [shared.eqNullSafe(literal(key)) for key in {key for key, _ in unsure.values()}]))
+        counts = among.groupBy(F.struct(*order[: depth + 1]).alias("key")).agg(F.count(F.lit(1)).alias("c"))
+        counts, _ = running_totals(counts, "key", ["c"])
+        if depth:
+            by_shared = counts.groupBy(F.struct(*[F.col(f"key.{c}") for c in order[:depth]]))
+            starts = {tuple(r[0]): r[1] for r in by_shared.agg(F.min("before_c")).collect()}  # one row per place at most
+        wanted = {place: starts[key] + left for place, (key, left) in unsure.items()}
+        holds = [(F.col("before_c") <= w) & (F.col("before_c") + F.col("c") > w) for w in wanted.values()]
+        groups = counts.where(reduce(or_, holds)).select("key", "before_c", "c").collect()  # one row per place at most
+        for place, want in wanted.items():
+            group = next((g for g in groups if g.before_c <= want < g.before_c + g.c), None)
+            if group is None:
+                del known[place]
+                continue
+            known[place] = (tuple(group.key), want - group.before_c)
+            if group.c == 1:
+                single.add(place)
+    return [F.struct(*order[: len(known[p][0])]) >= literal(known[p][0]) if p in known else F.lit(False) for p in places]
+
+
 def ntile_by_position(position: Column, n: int, buckets: int) -> Column:
     """NTILE(buckets) from a 1-based position among ``n`` rows: sizes differ by at most one,
     larger groups first."""

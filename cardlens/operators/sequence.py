@@ -1,36 +1,45 @@
-"""Previous / next row of the same key, without a per-key window.
+"""Previous / next row of the same key, with a busy key spread over many tasks.
 
-``lag``/``lead`` over ``Window.partitionBy(key)`` put every row of a key into one task; a
-single account holding a large share of all rows then becomes one giant task. Here the
-rows get global positions in (key, order...) order (range-partitioned, so a hot key is
-split across many partitions), and the neighbour is found by an equi-join on
-position ± 1 plus the key, a unique join key that hashes evenly.
+``lag`` over ``Window.partitionBy(key)`` puts every row of a key into one task. Here the window also ends with each
+clock hour, so the rows are shuffled once, by key and hour. The first row of an hour has its neighbour in an earlier
+one: the last row of each hour is found by an aggregate, handed on to the key's next hour in use, and takes part in that
+hour's window as one more row. A key has at most one such row an hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.operators.ranking import global_positions
+
+def hour_number(time: Column) -> Column:
+    """Hours since 1970 of a time without a zone."""
+    return F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
 
 
 def with_neighbor(
-    df: DataFrame,
-    key: str,
-    order: list[Column],
-    columns: list[str],
-    offset: int = 1,
-    prefix: str = "next_",
-    num_partitions: int | None = None,
+    df: DataFrame, key: str, order: list[str], columns: list[str], later: bool = True, prefix: str = "next_", span: Column | None = None
 ) -> DataFrame:
-    """Add ``prefix + c`` for each of ``columns``: the value in the row ``offset`` places later
-    (negative: earlier) within the same ``key`` in ``order``; NULL when there is none."""
-    ranked, _ = global_positions(df, [F.col(key).asc_nulls_first(), *order], "_nb_pos", num_partitions)
-    other = ranked.select(
-        (F.col("_nb_pos") - F.lit(offset)).alias("_nb_pos"),
-        F.col(key).alias("_nb_key"),
-        *[F.col(c).alias(prefix + c) for c in columns],
+    """Add ``prefix + c`` for each of ``columns``: the value in the next row (``later`` false: the one before) of the same
+    ``key`` in ascending ``order``, NULLs first; NULL when there is none. Rows with a NULL key are neighbours of each other.
+
+    ``span`` groups rows that one task may hold; it must not fall along ``order``. By default it is the hour of the first
+    order column.
+    """
+    span = hour_number(F.col(order[0])) if span is None else span
+    rows = df.withColumn("_span", span)
+    value = F.struct(*columns)
+    edge = F.min if later else F.max
+    edges = rows.groupBy(key, "_span").agg(edge(F.struct(*order, value.alias("_value"))).alias("_edge"))
+    beyond = F.lead if later else F.lag
+    spans = Window.partitionBy(key).orderBy(F.col("_span").asc_nulls_first())
+    handed_on = edges.select(key, "_span", beyond("_edge._value").over(spans).alias("_handed_on")).where("_handed_on is not null")
+    handed_on_place = F.col("_handed_on").isNotNull()
+    place = handed_on_place.asc() if later else handed_on_place.desc()
+    within = Window.partitionBy(key, "_span").orderBy(place, *[F.col(c).asc_nulls_first() for c in order])
+    found = (
+        rows.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("_neighbor", beyond(F.coalesce("_handed_on", value)).over(within))
+        .where("_handed_on is null")
     )
-    cond = (ranked["_nb_pos"] == other["_nb_pos"]) & ranked[key].eqNullSafe(other["_nb_key"])
-    return ranked.join(other, cond, "left").drop(other["_nb_pos"]).drop("_nb_key", "_nb_pos")
+    return found.select(*df.columns, *[F.col(f"_neighbor.{c}").alias(prefix + c) for c in columns])

@@ -2,8 +2,10 @@
 category vocabularies, the fixed-capacity review queue, thresholds and review reports.
 
 Orders over the whole table (queue rank, time split) use range-partitioned global
-positions; "previous transaction of the same user" uses a position join, so a shared
-kiosk account with a large share of rows is spread over many tasks.
+positions where each row's rank is a result. Reports that only need to know who is in the
+queue find its first row from counts instead. "Previous transaction of the same user" is a
+window per user and hour, so a shared kiosk account with a large share of rows is spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.numeric import ratio
 from cardlens.functions.risk import NO_PREVIOUS_MINUTES, flag_columns, normalized_category, rule_score
 from cardlens.operators.metrics import exact_quantile, ranking_metrics
-from cardlens.operators.ranking import global_positions
+from cardlens.operators.ranking import at_or_after, first_above, global_positions, numbered
 from cardlens.operators.scalars import with_scalars
 from cardlens.operators.sequence import with_neighbor
 from cardlens.sources.fraud import load_transactions
@@ -24,6 +26,7 @@ DEFAULT_REVIEW_RATE = 0.10
 DEFAULT_CALIBRATION = 0.20
 DEFAULT_TEST = 0.20
 SPLITS = ["train", "calibration", "test"]
+TIME_ORDER = ["transaction_time", "transaction_id"]
 FLAG_COLUMNS = [
     "rapid_low_value",
     "is_manual_keyed",
@@ -49,11 +52,10 @@ def _check_rate(review_rate: float) -> None:
 
 # ---------------------------------------------------------------- features
 
-def feature_table(transactions: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def feature_table(transactions: DataFrame) -> DataFrame:
     """Base columns plus hour, day_index (Monday 0), minutes since the user's previous row by
     (time, id) (9999.0 for the first) and the seven flags."""
-    order = [F.col("transaction_time").asc(), F.col("transaction_id").asc()]
-    nb = with_neighbor(transactions, "user_id", order, ["transaction_time"], offset=-1, prefix="prev_", num_partitions=num_partitions)
+    nb = with_neighbor(transactions, "user_id", TIME_ORDER, ["transaction_time"], later=False, prefix="prev_")
     gap_micros = F.timestamp_diff("MICROSECOND", F.col("prev_transaction_time"), F.col("transaction_time"))
     hour = F.hour("transaction_time")
     feats = nb.withColumns(
@@ -102,6 +104,20 @@ def capacity_queue(scored: DataFrame, score: str, review_rate: float = DEFAULT_R
     )
 
 
+def flag_top_share(scored: DataFrame, score: str, review_rate: float = DEFAULT_REVIEW_RATE, buckets: bool = False) -> DataFrame:
+    """The risk_flag (and, if asked, the risk_bucket) of ``capacity_queue`` without the rank, and without sorting the rows."""
+    _check_rate(review_rate)
+    rows = numbered(scored)
+    n = rows.count()
+    edges = [1.0 - review_rate] + [edge for _, edge in RISK_BUCKETS if buckets]
+    above = at_or_after(rows, [score, *TIME_ORDER, "_row"], [first_above(n, edge) for edge in edges])
+    added = {"risk_flag": above[0].cast("int")}
+    if buckets:
+        names = [F.when(inside, F.lit(name)) for (name, _), inside in zip(RISK_BUCKETS, above[1:])]
+        added["risk_bucket"] = F.coalesce(*names, F.lit(LOW_BUCKET))
+    return rows.withColumns(added).drop("_row")
+
+
 def capacity_review_queue(transactions: DataFrame, review_rate: float = DEFAULT_REVIEW_RATE) -> DataFrame:
     q = capacity_queue(scored_by_rule(transactions), "rule_score", review_rate)
     return q.select("transaction_id", "transaction_time", F.col("rule_score").alias("risk_score"), "rank_pct", "risk_flag", "risk_bucket")
@@ -234,13 +250,14 @@ def approx_review_threshold(transactions: DataFrame, review_rate: float = DEFAUL
 # ---------------------------------------------------------------- reports
 
 def rule_ranking_metrics(transactions: DataFrame, review_rate: float = DEFAULT_REVIEW_RATE) -> DataFrame:
-    q = capacity_queue(scored_by_rule(transactions), "rule_score", review_rate)
+    q = flag_top_share(scored_by_rule(transactions).select(*TIME_ORDER, "rule_score", "is_fraud"), "rule_score", review_rate)
     return ranking_metrics(q, "rule_score")
 
 
 def velocity_sub_analysis(transactions: DataFrame, minutes: float = 10.0, review_rate: float = DEFAULT_REVIEW_RATE) -> DataFrame:
     """Rapid rows (gap < minutes), fraud among them, and the share of that fraud the queue flags."""
-    q = capacity_queue(scored_by_rule(transactions), "rule_score", review_rate)
+    scored = scored_by_rule(transactions).select(*TIME_ORDER, "rule_score", "inter_txn_minutes", "is_fraud")
+    q = flag_top_share(scored, "rule_score", review_rate)
     rapid = F.col("inter_txn_minutes") < F.lit(float(minutes))
     agg = q.agg(
         F.count_if(rapid).alias("rapid_txns"),
@@ -255,35 +272,21 @@ def velocity_sub_analysis(transactions: DataFrame, minutes: float = 10.0, review
 
 def split_summary(transactions: DataFrame, review_rate: float = DEFAULT_REVIEW_RATE) -> DataFrame:
     """Rows, fraud rows and rate, and flagged rate per chronological split; the queue flag is
-    computed within each split.
-
-    One ranking pass serves all three parts: positions run over (part, score, time, id), and
-    each part's rows occupy a known contiguous range (its cut points), so the in-part rank
-    is the position minus the part's start.
-    """
+    computed within each split. The first row of each split and of each queue is found from counts."""
     _check_rate(review_rate)
-    split = chronological_split(scored_by_rule(transactions))
-    part = F.when(F.col("split") == "train", 0).when(F.col("split") == "calibration", 1).otherwise(2)
-    ranked, _ = global_positions(
-        split.withColumn("_part", part),
-        [F.col("_part").asc(), F.col("rule_score").asc(), F.col("transaction_time").asc(), F.col("transaction_id").asc()],
-        "_pp",
-    )
-    sizes = {r[0]: r[1] for r in split.groupBy("split").count().collect()}
-    starts, acc = {}, 0
-    for name in SPLITS:
-        starts[name] = acc
-        acc += sizes.get(name, 0)
-    start = F.when(F.col("_part") == 0, F.lit(starts["train"])).when(F.col("_part") == 1, F.lit(starts["calibration"])).otherwise(
-        F.lit(starts["test"])
-    )
-    size = F.when(F.col("_part") == 0, F.lit(sizes.get("train", 0))).when(
-        F.col("_part") == 1, F.lit(sizes.get("calibration", 0))
-    ).otherwise(F.lit(sizes.get("test", 0)))
-    rank_pct = (F.col("_pp") - start).cast("double") / size.cast("double")
-    flagged = ranked.withColumn("risk_flag", (rank_pct > F.lit(1.0 - review_rate)).cast("int"))
-    agg = flagged.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_fraud") == 1).alias("fraud_rows"), F.sum("risk_flag").alias("flagged")
+    rows = numbered(scored_by_rule(transactions).select(*TIME_ORDER, "rule_score", "is_fraud"))
+    n = rows.count()
+    ends = [0, int(n * (1 - DEFAULT_CALIBRATION - DEFAULT_TEST)), int(n * (1 - DEFAULT_TEST)), n]
+    sizes = {name: end - start for name, start, end in zip(SPLITS, ends, ends[1:])}
+    calibration, test = at_or_after(rows, [*TIME_ORDER, "_row"], ends[1:3])
+    rows = rows.withColumn("_part", calibration.cast("int") + test.cast("int"))
+    rows = rows.withColumn("split", F.element_at(F.array(*map(F.lit, SPLITS)), F.col("_part") + 1))
+    _check_parts(rows, sizes)
+    firsts = [start + first_above(sizes[name], 1.0 - review_rate) for name, start in zip(SPLITS, ends)]
+    above = at_or_after(rows, ["_part", "rule_score", *TIME_ORDER, "_row"], firsts)
+    flagged = F.element_at(F.array(*above), F.col("_part") + 1)
+    agg = rows.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_fraud") == 1).alias("fraud_rows"), F.count_if(flagged).alias("flagged")
     )
     return agg.select(
         "split", "rows", "fraud_rows", ratio(F.col("fraud_rows"), F.col("rows")).alias("fraud_rate"),
@@ -293,7 +296,8 @@ def split_summary(transactions: DataFrame, review_rate: float = DEFAULT_REVIEW_R
 
 def review_mix(transactions: DataFrame, review_rate: float = DEFAULT_REVIEW_RATE) -> DataFrame:
     """Queue outcomes by risk bucket, entry mode and merchant category (exact values, NULL kept)."""
-    q = capacity_queue(scored_by_rule(transactions), "rule_score", review_rate)
+    scored = scored_by_rule(transactions).select(*TIME_ORDER, "rule_score", "entry_mode", "merchant_category", "is_fraud")
+    q = flag_top_share(scored, "rule_score", review_rate, buckets=True)
     dims = ["risk_bucket", "entry_mode", "merchant_category"]
     stacked = q.select(
         F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dims])).alias("kv"),
@@ -319,7 +323,7 @@ def amount_score_by_segment(transactions: DataFrame) -> DataFrame:
 
 def flag_rate_lift(transactions: DataFrame, review_rate: float = DEFAULT_REVIEW_RATE) -> DataFrame:
     """Flag rate of each categorical value relative to the overall flag rate."""
-    q = capacity_queue(scored_by_rule(transactions), "rule_score", review_rate)
+    q = flag_top_share(scored_by_rule(transactions).select(*TIME_ORDER, "rule_score", *CATEGORY_COLUMNS), "rule_score", review_rate)
     stacked = q.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS])).alias("kv"),
         "risk_flag",

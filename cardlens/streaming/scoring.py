@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType
 from cardlens.functions.risk import NO_PREVIOUS_MINUTES, flag_columns
 from cardlens.operators.sequence import with_neighbor
 from cardlens.plans.model import Artifact, fraud_probability
-from cardlens.plans.risk import apply_vocabulary
+from cardlens.plans.risk import TIME_ORDER, apply_vocabulary
 from cardlens.sources.fraud import parse_transaction_time
 from cardlens.sources.schemas import FRAUD_BASE_COLUMNS, SCORING_RAW
 
@@ -27,8 +27,8 @@ def rows_to_score(history: DataFrame, batch_id: int) -> DataFrame:
     """Rows of ``history`` (with their ``batch_id``) whose gap the batch sets or changes, with gap_micros and inter_txn_minutes."""
     known = history.where(F.col("batch_id") <= batch_id)
     users = known.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-    order = [F.col("transaction_time").asc(), F.col("transaction_id").asc()]
-    rows = with_neighbor(known.join(users, "user_id", "left_semi"), "user_id", order, ["transaction_time", "batch_id"], offset=-1, prefix="prev_")
+    of_users = known.join(users, "user_id", "left_semi")
+    rows = with_neighbor(of_users, "user_id", TIME_ORDER, ["transaction_time", "batch_id"], later=False, prefix="prev_")
     gap = F.timestamp_diff("MICROSECOND", F.col("prev_transaction_time"), F.col("transaction_time"))
     minutes = F.coalesce(gap.cast("double") / F.lit(60_000_000.0), F.lit(NO_PREVIOUS_MINUTES))
     changed = (F.col("batch_id") == batch_id) | F.coalesce(F.col("prev_batch_id") == batch_id, F.lit(False))

@@ -1,11 +1,12 @@
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardlens.operators.grouped_metrics import grouped_average_precision
 from cardlens.operators.metrics import auc_ap, exact_quantile
-from cardlens.operators.ranking import global_positions, ntile_by_position
+from cardlens.operators.ranking import at_or_after, first_above, global_positions, ntile_by_position, numbered
 from cardlens.operators.sequence import with_neighbor
 
 
@@ -82,15 +83,44 @@ def test_exact_quantile_linear(spark):
     assert m == 8 and abs(q - (s[int(h)] + (h - int(h)) * (s[int(h) + 1] - s[int(h)]))) < 1e-12
 
 
-def test_neighbor_join_matches_lag(spark):
+@pytest.mark.parametrize("later", [True, False], ids=["next", "previous"])
+def test_neighbor_matches_a_window_per_key(spark, later):
     rnd = random.Random(1)
-    # Made-up users: user 0 holds half of all rows.
-    rows = [(0 if i % 2 else rnd.randint(1, 20), rnd.randint(0, 50), i) for i in range(1500)]
-    df = spark.createDataFrame(rows, "u int, t int, id int")
-    got = with_neighbor(df, "u", [F.col("t").asc(), F.col("id").asc()], ["t"], offset=-1, prefix="prev_", num_partitions=5)
-    ref = df.withColumn("lag_t", F.lag("t").over(Window.partitionBy("u").orderBy("t", "id")))
-    j = got.join(ref.select("id", "lag_t"), "id")
-    assert j.filter(~F.col("prev_t").eqNullSafe(F.col("lag_t"))).count() == 0
+    # Made-up users: user 0 holds half of all rows, some rows have no user, some no time and some no value.
+    rows = [
+        (0 if i % 2 else rnd.choice([None, *range(1, 20)]), rnd.choice([None, *range(50)]), i, None if i % 7 == 0 else i)
+        for i in range(1500)
+    ]
+    df = spark.createDataFrame(rows, "u int, t int, id int, v int")
+    got = with_neighbor(df, "u", ["t", "id"], ["t", "v"], later=later, prefix="n_", span=F.expr("t div 6"))
+    w = Window.partitionBy("u").orderBy("t", "id")
+    step = F.lead if later else F.lag
+    want = df.select("*", step("t").over(w).alias("n_t"), step("v").over(w).alias("n_v"))
+    assert got.columns == want.columns
+    assert sorted(got.collect(), key=lambda r: r.id) == sorted(want.collect(), key=lambda r: r.id)
+
+
+def test_neighbor_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "u int, t timestamp_ntz, id int")
+    assert with_neighbor(df, "u", ["t", "id"], ["id"]).collect() == []
+
+
+def test_places_found_from_counts_match_a_full_sort(spark):
+    rnd = random.Random(3)
+    # Made-up rows: a third share one score, times and ids repeat, and some are missing.
+    rows = [(0.5 if i % 3 == 0 else rnd.random(), rnd.choice([None, 1, 2, 3]), rnd.choice([None, 1, 2])) for i in range(400)]
+    stored = numbered(spark.createDataFrame(rows, "s double, t int, id int"))
+    order = ["s", "t", "id", "_row"]
+    ranked = sorted(stored.collect(), key=lambda r: tuple((r[c] is not None, r[c] or 0) for c in order))
+    places = [0, 7, 150, 151, 260, 399, 400]
+    for place, after in zip(places, at_or_after(stored, order, places)):
+        assert {r._row for r in stored.where(after).collect()} == {r._row for r in ranked[place:]}
+
+
+def test_first_place_above_a_share():
+    for n in range(1, 300):
+        for share in (0.8, 0.9, 0.95, 0.99, 1 - 0.1, 1 - 0.3):
+            assert first_above(n, share) == next(p for p in range(n) if (p + 1) / n > share)
 
 
 def test_cut_lineage_keeps_rows_and_drops_the_plan(spark):

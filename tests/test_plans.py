@@ -19,8 +19,7 @@ def cached_plans(df) -> str:
 
 @pytest.mark.parametrize(
     "job",
-    [payment_kpis.run_customer_segments, recovery.run_mart_retry_timing_windows, risk.run_fraud_feature_table,
-     risk.run_capacity_review_queue, risk.run_chronological_split],
+    [payment_kpis.run_customer_segments, risk.run_capacity_review_queue, risk.run_chronological_split],
     ids=lambda f: f.__name__,
 )
 def test_whole_table_orders_never_use_one_partition(spark, job):
@@ -32,6 +31,21 @@ def test_whole_table_orders_never_use_one_partition(spark, job):
     assert "rangepartitioning" in plan.lower()
 
 
+@pytest.mark.parametrize("job", [recovery.run_mart_retry_timing_windows, risk.run_fraud_feature_table], ids=lambda f: f.__name__)
+def test_neighbours_are_found_within_user_and_hour(spark, job):
+    df = job(spark, data_dir("sf0.01"))
+    plan = executed_plan(df).split("Initial Plan")[0] + cached_plans(df)
+    assert "SinglePartition" not in plan and "rangepartitioning" not in plan.lower()
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, _span#\d+L?", plan)
+
+
+@pytest.mark.parametrize("job", [risk.run_review_mix, risk.run_flag_rate_lift, risk.run_velocity_sub_analysis, risk.run_split_summary],
+                         ids=lambda f: f.__name__)
+def test_reports_of_the_queue_sort_no_rows(spark, job):
+    df = job(spark, data_dir("sf0.01"))
+    assert "rangepartitioning" not in (executed_plan(df) + cached_plans(df)).lower()
+
+
 def test_fee_dimension_is_broadcast(spark):
     plan = executed_plan(payment_kpis.run_card_brand_profitability(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan
