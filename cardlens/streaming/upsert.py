@@ -2,21 +2,25 @@
 
 The winning row of an id is the greatest by (payment_timestamp, payment_status, amount,
 user_id, issuer_bank, card_brand, interchange_fee), NULL lowest. Taking that maximum is
-associative, commutative and idempotent, so the job never has to rewrite earlier output:
-each micro-batch writes its own winners to ``<target>/batch_id=<n>`` (overwritten when a
-batch is replayed after a restart), and the current table is the same maximum taken over
-all batch slices. Batch order, batch split and replays cannot change the result; the
-stream checkpoint makes a restarted job resume after the last committed batch.
+associative, commutative and idempotent, so batch order, batch split and replays cannot
+change the result.
+
+The table lies in buckets by a hash of transaction_id. A micro-batch merges its rows with the
+buckets they fall in, writes those buckets anew to a folder of its own under ``<target>/rows``
+and then publishes a new list of the folders in use under ``<target>/buckets``. Readers follow
+the newest complete list, so they never meet a half-merged batch, and a batch that stopped
+halfway is simply merged again. Folders that the list no longer names are the owner's to remove.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.sources.schemas import PAYMENT_COLUMNS, PAYMENTS
+from cardlens.sources.versions import current_version, publish
 
 # Order of comparison for the winning row after the key.
 WINNER_ORDER = ["payment_timestamp", "payment_status", "amount", "user_id", "issuer_bank", "card_brand", "interchange_fee"]
@@ -31,20 +35,41 @@ def latest_per_transaction(df: DataFrame) -> DataFrame:
     return agg.select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER]).select(*PAYMENT_COLUMNS)
 
 
-def _write_batch(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest_per_transaction(batch).write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
-
-    return write
+def _buckets_in_use(spark: SparkSession, target: str) -> tuple[dict[int, str], int | None]:
+    """The folder of each bucket that has rows, and how many buckets the table is dealt to (None before its first batch)."""
+    path = current_version(spark, f"{target}/buckets")
+    listed = spark.read.parquet(path).collect() if path else []  # one row per bucket
+    return {r.bucket: r.path for r in listed}, listed[0].dealt_to if listed else None
+
+
+def merge_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
+    """Merge ``batch`` into the table at ``target``. ``buckets`` counts for a new table only: choose it so that a bucket
+    fits one task. Only the buckets that the batch has ids of are read and written."""
+    spark = batch.sparkSession
+    in_use, dealt_to = _buckets_in_use(spark, target)
+    dealt_to = dealt_to or buckets
+    bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(dealt_to)).cast("int")
+    touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # one row per bucket
+    if not touched:
+        return
+    earlier = [in_use[b] for b in touched if b in in_use]
+    rows = batch.select(*PAYMENT_COLUMNS)
+    if earlier:
+        rows = rows.unionByName(spark.read.schema(PAYMENTS).parquet(*earlier))
+    folder = f"{target}/rows/{uuid.uuid4().hex}"
+    latest_per_transaction(rows).withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+    in_use |= {b: f"{folder}/bucket={b}" for b in touched}
+    listed = [(b, path, dealt_to) for b, path in sorted(in_use.items())]
+    publish(spark.createDataFrame(listed, "bucket int, path string, dealt_to int").coalesce(1), f"{target}/buckets")
 
 
 def run_upsert_stream(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 1, buckets: int = 64
 ) -> DataFrame:
     """Process every file of ``source_dir`` not yet committed, then return the current table."""
     stream = spark.readStream.schema(PAYMENTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     q = (
-        stream.writeStream.foreachBatch(_write_batch(target))
+        stream.writeStream.foreachBatch(lambda batch, _: merge_batch(batch, target, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -54,14 +79,9 @@ def run_upsert_stream(
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table: winners over all committed batch slices."""
-    log = spark.read.schema(PAYMENTS).parquet(target)
-    return latest_per_transaction(log)
-
-
-def compact(spark: SparkSession, target: str, snapshot: str) -> None:
-    """Write the current table once to ``snapshot`` (a new folder) for cheap reads."""
-    current_table(spark, target).write.parquet(snapshot)
+    """The table as the last complete batch left it: one row per transaction_id."""
+    in_use, _ = _buckets_in_use(spark, target)
+    return spark.read.schema(PAYMENTS).parquet(*in_use.values()) if in_use else spark.createDataFrame([], PAYMENTS)
 
 
 PAYMENTS_UPSERT_MERGE_SQL = """

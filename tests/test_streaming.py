@@ -1,13 +1,17 @@
-import os
 import tempfile
 
 import pytest
 
-from cardlens.plans.payment_kpis import MART_PAYMENT_KPIS_SQL
+from cardlens.plans.payment_kpis import MART_PAYMENT_KPIS_SQL, daily_kpi_columns, mart_payment_kpis
 from cardlens.sources.tables import read_table
-from cardlens.streaming.daily_kpis import daily_counts
-from cardlens.plans.payment_kpis import daily_kpi_columns
-from cardlens.streaming.upsert import PAYMENTS_UPSERT_MERGE_SQL, latest_per_transaction, run_upsert_stream
+from cardlens.streaming.daily_kpis import daily_counts, run_daily_kpis_stream
+from cardlens.streaming.upsert import (
+    PAYMENTS_UPSERT_MERGE_SQL,
+    current_table,
+    latest_per_transaction,
+    merge_batch,
+    run_upsert_stream,
+)
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -24,23 +28,38 @@ def test_daily_fold_matches_mart_sql(spark, folder):
     assert_same_rows(daily_kpi_columns(daily_counts(read_table(spark, d, "payments"))), duck_rows(d, MART_PAYMENT_KPIS_SQL))
 
 
-def test_upsert_replay_in_reverse_order_gives_same_table(spark):
-    pay = read_table(spark, data_dir("sf0.001"), "payments")
+def test_upsert_in_any_order_and_replayed_holds_one_row_per_id(spark):
+    pay = read_table(spark, data_dir("odd"), "payments")
     run = tempfile.mkdtemp(prefix="upsert-order-")
     parts = pay.randomSplit([0.3, 0.3, 0.4], seed=5)
-    src_a, src_b = os.path.join(run, "a"), os.path.join(run, "b")
-    for i, p in enumerate(parts):
-        p.coalesce(1).write.parquet(os.path.join(src_a, f"p{i}"))
-        parts[2 - i].coalesce(1).write.parquet(os.path.join(src_b, f"p{i}"))
-    flat_a, flat_b = os.path.join(run, "fa"), os.path.join(run, "fb")
-    for src, flat in ((src_a, flat_a), (src_b, flat_b)):
-        os.makedirs(flat)
-        for i in range(3):
-            for f in os.listdir(os.path.join(src, f"p{i}")):
-                if f.endswith(".parquet"):
-                    os.link(os.path.join(src, f"p{i}", f), os.path.join(flat, f"{i}-{f}"))
-    a = run_upsert_stream(spark, flat_a, os.path.join(run, "ta"), os.path.join(run, "ca"))
-    b = run_upsert_stream(spark, flat_b, os.path.join(run, "tb"), os.path.join(run, "cb"))
-    want = latest_per_transaction(pay)
-    for got in (a, b):
+    want = sorted(map(str, latest_per_transaction(pay).collect()))
+    for name, order in (("a", parts), ("b", parts[::-1])):
+        for part in order:
+            part.coalesce(1).write.mode("append").parquet(f"{run}/{name}")
+        target = f"{run}/target-{name}"
+        assert sorted(map(str, run_upsert_stream(spark, f"{run}/{name}", target, f"{run}/first-{name}", buckets=5).collect())) == want
+        # Without its checkpoint the stream sends every batch again.
+        assert sorted(map(str, run_upsert_stream(spark, f"{run}/{name}", target, f"{run}/again-{name}").collect())) == want
+
+
+def test_upsert_rewrites_only_the_buckets_of_a_batch(spark):
+    pay = read_table(spark, data_dir("sf0.001"), "payments")
+    target = tempfile.mkdtemp(prefix="upsert-buckets-")
+    assert current_table(spark, target).count() == 0
+    merge_batch(pay, target, buckets=8)
+    before = set(current_table(spark, target).inputFiles())
+    merge_batch(pay.limit(0), target)
+    merge_batch(pay.limit(1), target)
+    assert len(before) == 8 and len(before & set(current_table(spark, target).inputFiles())) == 7
+
+
+def test_streams_resume_after_a_stop(spark):
+    pay = read_table(spark, data_dir("sf0.001"), "payments")
+    run = tempfile.mkdtemp(prefix="resumed-")
+    # The first run sees half of the files, the second one continues from the same checkpoints.
+    for part in pay.randomSplit([0.5, 0.5], seed=2):
+        part.repartition(2).write.mode("append").parquet(f"{run}/source")
+        table = run_upsert_stream(spark, f"{run}/source", f"{run}/table", f"{run}/table-checkpoint", buckets=4)
+        kpis = run_daily_kpis_stream(spark, f"{run}/source", f"{run}/kpis", f"{run}/kpis-checkpoint")
+    for got, want in ((table, latest_per_transaction(pay)), (kpis, mart_payment_kpis(pay))):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
