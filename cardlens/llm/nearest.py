@@ -21,6 +21,12 @@ from cardlens.session import ship_package
 from cardlens.sources.tables import table_path
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two that brings its largest component near 1: its squares neither vanish nor overflow,
+    and its cosines stay exactly the same."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1])
+
+
 class CollisionIndex:
     """Sorted projections of a block of vectors (rows of ``vectors``, none zero).
 
@@ -29,6 +35,7 @@ class CollisionIndex:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int = 24, width: float = 2.0, growth: float = 1.3, slack: float = 1.25, seed: int = 7):
+        vectors = scaled(vectors)
         self.ids, self.vectors, self.width, self.growth = ids, vectors, width, growth
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
         self.directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
@@ -45,6 +52,7 @@ class CollisionIndex:
 
     def search(self, query_id: int, query: np.ndarray, k: int, start: float = 0.25) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the ``k`` nearest vectors found, the query's own row aside; ties go to the smaller id."""
+        query = scaled(query)
         unit = query / math.sqrt((query * query).sum())
         own = unit @ self.directions
         counts = np.zeros(len(self.ids), np.int32)

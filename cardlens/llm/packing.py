@@ -97,6 +97,8 @@ def pack_documents(
     full = F.col("length") == tokens
     pools = max(1, -(-pieces.where(~full).count() // pool))
     dealt = pieces.where(~full).withColumn("pool", F.pmod(F.xxhash64("doc_id", "ids_crc32", F.monotonically_increasing_id()), F.lit(pools)))
+    # pandas would round whole numbers beside a null, so a missing id is marked instead.
+    dealt = dealt.withColumn("has_id", F.col("doc_id").isNotNull()).fillna(0, "doc_id")
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "ids_crc32"], ascending=[False, True, True], ignore_index=True)
@@ -104,7 +106,8 @@ def pack_documents(
         return rows.assign(sequence_id=bins * pools + rows["pool"], offset=offsets).drop(columns="pool")
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    packed = dealt.groupBy("pool").applyInPandas(pack, schema)
+    packed = dealt.groupBy("pool").applyInPandas(pack, f"{schema}, has_id boolean")
+    packed = packed.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).drop("has_id")
     alone = pieces.where(full).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return packed.unionByName(alone)
 

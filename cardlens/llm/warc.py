@@ -133,12 +133,14 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     """page_id, url, html and ``refers_to``: the largest page_id with the same payload, null for that page itself.
 
     Payloads shorter than ``least_bytes``, and those that no page with an id has, refer to nothing. A null html is
-    empty. Groups of copies are reduced to their largest id before any join, and joined by digest without the html.
+    empty. Groups of copies are reduced to their largest id before the join. Short pages get a key of their own in it, so
+    they do not meet in one task.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     digests = rows.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha1(F.encode("html", "utf-8")).alias("digest"))
     copies = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return rows.withColumn("digest", F.when(F.octet_length("html") >= least_bytes, F.sha1(F.encode("html", "utf-8")))).join(
+    no_copies = F.concat(F.lit("short "), F.monotonically_increasing_id())
+    return rows.withColumn("digest", F.when(F.octet_length("html") >= least_bytes, F.sha1(F.encode("html", "utf-8"))).otherwise(no_copies)).join(
         save_table(copies.drop("n"), "copied-payloads"), "digest", "left"
     ).select("page_id", "url", "html", F.when(F.col("page_id").eqNullSafe(F.col("refers_to")), None).otherwise(F.col("refers_to")).alias("refers_to"))
 

@@ -74,6 +74,29 @@ def test_nearest_vectors_are_nearly_all_found(spark):
     assert nearest.nearest(frame.where("vec_id < 3"), F.col("id") == 0).count() == 2 and nearest.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_very_small_and_large_vectors_are_found(spark):
+    # Made-up vectors whose squares are too small or too large for a double.
+    rows = [(0, [1e-200, 2e-200]), (1, [5e-324, 1e-323]), (2, [1e200, 2e200]), (3, [1.0, -2.0]), (4, [3.0, 0.0])]
+    found = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0, k=4)
+    got = found.orderBy("rank").collect()
+    assert [x.vec_id for x in got] == [1, 2, 4, 3]
+    assert [x.score for x in got] == pytest.approx([1, 1, 1 / math.sqrt(5), -0.6])
+
+
+def test_missing_ids_leave_large_ones_exact(spark):
+    large = 2**53 + 1
+    docs = documents(spark).select(F.when(F.col("doc_id") % 2 == 0, F.col("doc_id") + large).alias("doc_id"), "text")
+    got = packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    assert {x.doc_id for x in got.collect()} == {x.doc_id for x in docs.collect()}
+
+
+def test_few_sequences_are_used():
+    lengths = np.random.default_rng(4).integers(1, 400, 5000)
+    for rule in ("norm", "dot"):
+        bins, _ = packing.best_fit(lengths, 1024, 1024, 1024.0**2, rule)
+        assert len(np.unique(bins)) <= 1.01 * math.ceil(lengths.sum() / 1024)
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_bins_keep_every_capacity(rule):
     lengths = np.random.default_rng(1).integers(1, 101, 600)
