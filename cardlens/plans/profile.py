@@ -15,11 +15,11 @@ from cardlens.functions.numeric import ratio_rounded
 from cardlens.operators.ranking import global_positions
 from cardlens.operators.scalars import with_scalars
 from cardlens.plans.risk import scored_by_rule
-from cardlens.session import ship_package
+from cardlens.session import scratch_folder, ship_package
 from cardlens.sources.fraud import load_transactions, typed_transactions
 from cardlens.sources.schemas import CATEGORY_COLUMNS
 from cardlens.sources.tables import read_table
-from cardlens.sources.versions import publish
+from cardlens.sources.versions import publish, read_current
 
 # Rule baseline: keyed entry at these merchant categories.
 RULE_ENTRY_MODE = "Manual_Keyed"
@@ -198,7 +198,9 @@ def run_null_cell_counts(spark, data_dir):
 
 
 def run_fraud_dataset_profile(spark, data_dir):
-    return fraud_dataset_profile(_raw(spark, data_dir))
+    folder = scratch_folder(spark, "profile")
+    run_profile_job(spark, data_dir, folder)
+    return read_current(spark, f"{folder}/dataset_profile")
 
 
 def run_weekly_label_calibration(spark, data_dir):

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.session import scratch_folder
 from cardlens.sources.schemas import FRAUD_BASE_COLUMNS
-from cardlens.sources.tables import read_source, read_table, require_columns
+from cardlens.sources.tables import read_source, read_table, require_columns, table_path
 from cardlens.sources.versions import publish
 
 # Day-first text: dd/MM/yyyy HH:mm with optional :ss.
@@ -107,5 +108,6 @@ INGEST_FRAUD_TRANSACTIONS_SQL = "select * from (" + USED_TRANSACTIONS_SQL + ") w
 
 
 def run_ingest_fraud_transactions(spark, data_dir):
-    check_labels(read_table(spark, data_dir, "fraud_transactions"))
-    return load_transactions(spark, data_dir)
+    folder = scratch_folder(spark, "transactions")
+    source = table_path(data_dir, "fraud_transactions")
+    return ingest_fraud_transactions(spark, source, f"{folder}/transactions", f"{folder}/quarantine")
