@@ -96,7 +96,7 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
     """id, n_shingles, digest of the set and the band keys of each text."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, 4 << 20):
             sets, offsets = shingle_sets(batch.column(1), words)
             marks = signatures(sets, offsets, HASHES).astype(np.uint64)
             keys = np.zeros((len(marks), BANDS), np.uint64)
@@ -112,7 +112,7 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, 4 << 20):
             sets, offsets = shingle_sets(batch.column(1), words)
             marks = signatures(sets, offsets, HASHES)
             yield pa.RecordBatch.from_arrays([

@@ -67,7 +67,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, tokens: int, end_id: int, id_
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer, spaced_words_of)
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, 4 << 20):
             ids, offsets = encoder.look_up(batch.column(1))
             out = []
             for row, doc_id in enumerate(batch.column(0).to_pylist()):
