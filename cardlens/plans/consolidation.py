@@ -1,8 +1,8 @@
 """One attempts table from the canonical source and the older export, each payment once.
 
 An id that the canonical source knows keeps its canonical row, however new the older export's is. Inside one source the
-current row of an id wins, as in the upserted table. Both rules are one maximum per id, so copies are combined before
-the shuffle and neither order nor repetition of the rows matters.
+current row of an id wins, as in the upserted table. Both rules are one maximum per id, so neither order nor repetition of
+the rows matters. Rows are dealt to their ids first, so that a task sorts a share of the ids and not a whole input file.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def consolidate_payments(canonical: DataFrame | None, legacy: DataFrame | None)
     best = F.struct("rank", *WINNER_ORDER, "source")
     parts = [rows.select("transaction_id", F.lit(rank).alias("rank"), *WINNER_ORDER, F.lit(source).alias("source")).select("transaction_id", best.alias("row")) for rows, source, rank in ranked]
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    winners = both.groupBy("transaction_id").agg(F.max("row").alias("row"))
+    winners = both.repartition("transaction_id").groupBy("transaction_id").agg(F.max("row").alias("row"))
     return winners.select("transaction_id", "row.*").select(*PAYMENT_COLUMNS, "source")
 
 
