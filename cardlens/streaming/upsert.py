@@ -26,13 +26,13 @@ from cardlens.sources.versions import current_version, publish
 WINNER_ORDER = ["payment_timestamp", "payment_status", "amount", "user_id", "issuer_bank", "card_brand", "interchange_fee"]
 
 
-def latest_per_transaction(df: DataFrame) -> DataFrame:
+def latest_per_transaction(df: DataFrame, *within: str) -> DataFrame:
     """One row per transaction_id: the greatest row in WINNER_ORDER (NULL lowest).
 
-    A hash aggregate with partial aggregation: copies of one id collapse map-side."""
+    ``within`` names columns that follow from the id and are kept; rows dealt out by them are not shuffled again."""
     w = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("w")
-    agg = df.groupBy("transaction_id").agg(w)
-    return agg.select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER]).select(*PAYMENT_COLUMNS)
+    agg = df.groupBy(*within, "transaction_id").agg(w)
+    return agg.select("transaction_id", *within, *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER]).select(*PAYMENT_COLUMNS, *within)
 
 
 def _buckets_in_use(spark: SparkSession, target: str) -> tuple[dict[int, str], int | None]:
@@ -57,7 +57,8 @@ def merge_batch(batch: DataFrame, target: str, buckets: int = 64) -> None:
     if earlier:
         rows = rows.unionByName(spark.read.schema(PAYMENTS).parquet(*earlier))
     folder = f"{target}/rows/{uuid.uuid4().hex}"
-    latest_per_transaction(rows).withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+    dealt = rows.withColumn("bucket", bucket).repartition("bucket")
+    latest_per_transaction(dealt, "bucket").write.partitionBy("bucket").parquet(folder)
     in_use |= {b: f"{folder}/bucket={b}" for b in touched}
     listed = [(b, path, dealt_to) for b, path in sorted(in_use.items())]
     publish(spark.createDataFrame(listed, "bucket int, path string, dealt_to int").coalesce(1), f"{target}/buckets")
