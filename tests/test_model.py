@@ -82,7 +82,7 @@ def test_shuffled_numbers_are_a_permutation(spark):
     assert seen[0] != seen[1] and abs(moved) < 0.15 and abs(np.corrcoef(*seen)[0, 1]) < 0.15
 
 
-def test_importance_equals_a_shuffle_by_hand(spark):
+def test_importance_equals_a_shuffle_by_hand(spark, monkeypatch):
     """Shuffle each column of the holdout in pandas by the same mapping, score it and sum up its average precision."""
     tm = model.train_model(load_transactions(spark, data_dir("sf0.001")).dropDuplicates(["transaction_id"]), rounds=3)
     repeats, seed = 2, 7
@@ -107,3 +107,8 @@ def test_importance_equals_a_shuffle_by_hand(spark):
     for i, f in enumerate(model.FEATURES):
         drops = [ap[0] - ap[1 + i * repeats + r] for r in range(repeats)]
         assert got[f] == pytest.approx((np.mean(drops), np.std(drops)), abs=1e-9)
+    # Ranked in many ranges, the scores have the same precision.
+    monkeypatch.setattr(model, "RANKED_ROWS", 20)
+    tm.importance.clear()
+    for r in model.permutation_importance(tm, repeats, seed).collect():
+        assert (r.importance_mean, r.importance_std) == pytest.approx(got[r.feature], abs=1e-12)
