@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from cardlens.plans import consolidation, recovery
 from cardlens.sources.schemas import PAYMENTS
 from cardlens.streaming import upsert
@@ -33,3 +35,9 @@ def test_a_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
     upsert.merge_batch(attempts(spark), str(tmp_path))
     assert_sorted_after_one_shuffle(seen[0])
     assert upsert.current_table(spark, str(tmp_path)).count() == 1
+
+
+def test_a_task_sorts_no_larger_share_when_there_are_more_attempts(spark, monkeypatch):
+    monkeypatch.setattr(recovery, "SORTED_ROWS", 10)
+    many = attempts(spark).crossJoin(spark.range(300).select(F.col("id").alias("n"))).withColumn("transaction_id", F.col("n").cast("string")).drop("n")
+    assert recovery.intent_facts(many).rdd.getNumPartitions() == 30
