@@ -41,3 +41,11 @@ def test_a_task_sorts_no_larger_share_when_there_are_more_attempts(spark, monkey
     monkeypatch.setattr(recovery, "SORTED_ROWS", 10)
     many = attempts(spark).crossJoin(spark.range(300).select(F.col("id").alias("n"))).withColumn("transaction_id", F.col("n").cast("string")).drop("n")
     assert recovery.intent_facts(many).rdd.getNumPartitions() == 30
+
+
+def test_tasks_never_hold_their_rows_to_deal_them_to_intents(spark, monkeypatch):
+    """Spark keeps a writing task's rows in memory if they go to more than 200 partitions."""
+    monkeypatch.setattr(recovery, "SORTED_ROWS", 1)
+    many = attempts(spark).crossJoin(spark.range(300).select(F.col("id").alias("n"))).withColumn("transaction_id", F.col("n").cast("string")).drop("n")
+    facts = recovery.intent_facts(many)
+    assert facts.rdd.getNumPartitions() == 200 and facts.count() == 300
