@@ -11,39 +11,30 @@ from cardlens.sources.schemas import FRAUD_BASE_COLUMNS
 from cardlens.sources.tables import read_source, read_table, require_columns, table_path
 from cardlens.sources.versions import publish
 
-# Day-first text: dd/MM/yyyy HH:mm with optional :ss.
-DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
-# ISO text: yyyy-MM-dd HH:mm:ss.
-ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+# Day-first text dd/MM/yyyy HH:mm with optional :ss, or ISO text yyyy-MM-dd HH:mm:ss.
+TIME_TEXT = r"^([0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}(:[0-9]{2})?|[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 
 class LabelError(ValueError):
     """A training label is not 0 or 1."""
 
 
-def _ts(y, mo, d, h, mi, s):
-    ok = s.cast("int") < 60
-    made = F.try_make_timestamp_ntz(
-        y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), s.cast("decimal(8,6)")
-    )
-    return F.when(ok, made)
-
-
 def parse_transaction_time(c):
     """'dd/MM/yyyy HH:mm', 'dd/MM/yyyy HH:mm:ss' (day first) or 'yyyy-MM-dd HH:mm:ss' as a
-    valid calendar time; NULL for anything else (no trimming)."""
+    valid calendar time; NULL for anything else (no trimming).
 
-    def dm(i):
-        return F.regexp_extract(c, DAY_FIRST, i)
+    A text is matched once; its parts then lie at fixed places."""
+    day_first = F.substring(c, 3, 1) == "/"
 
-    def iso(i):
-        return F.regexp_extract(c, ISO_TIME, i)
+    def date_part(place, iso_place, length):
+        return F.when(day_first, F.substring(c, place, length)).otherwise(F.substring(c, iso_place, length)).cast("int")
 
-    day_first = F.when(
-        c.rlike(DAY_FIRST), _ts(dm(3), dm(2), dm(1), dm(4), dm(5), F.coalesce(F.nullif(dm(7), F.lit("")), F.lit("0")))
+    second = F.coalesce(F.nullif(F.substring(c, 18, 2), F.lit("")), F.lit("0"))
+    made = F.try_make_timestamp_ntz(
+        date_part(7, 1, 4), date_part(4, 6, 2), date_part(1, 9, 2),
+        F.substring(c, 12, 2).cast("int"), F.substring(c, 15, 2).cast("int"), second.cast("decimal(8,6)"),
     )
-    iso_time = F.when(c.rlike(ISO_TIME), _ts(iso(1), iso(2), iso(3), iso(4), iso(5), iso(6)))
-    return F.coalesce(day_first, iso_time)
+    return F.when(c.rlike(TIME_TEXT) & (second.cast("int") < 60), made)
 
 
 def typed_transactions(raw: DataFrame, labelled: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -114,6 +114,12 @@ def test_fraud_time_parse_rules(spark):
     assert got[3:] == [None] * 8
 
 
+def test_a_time_text_is_matched_once(spark):
+    plan = spark.createDataFrame([("06/01/2025 10:05",)], "t string").select(fraud.parse_transaction_time(F.col("t")))
+    text = plan._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert text.count("rlike") == 1 and "regexp" not in text, text
+
+
 def test_label_check_rejects_other_values(spark):
     df = spark.createDataFrame([(1,), (0,), (2,)], "is_fraud int")
     with pytest.raises(fraud.LabelError, match="1 rows"):
