@@ -5,8 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from cardlens.plans import consolidation, recovery
-from cardlens.sources.schemas import PAYMENTS
+from cardlens.plans import consolidation, recovery, risk
+from cardlens.sources.schemas import CATEGORY_COLUMNS, PAYMENTS
 from cardlens.streaming import upsert
 
 
@@ -49,3 +49,10 @@ def test_tasks_never_hold_their_rows_to_deal_them_to_intents(spark, monkeypatch)
     many = attempts(spark).crossJoin(spark.range(300).select(F.col("id").alias("n"))).withColumn("transaction_id", F.col("n").cast("string")).drop("n")
     facts = recovery.intent_facts(many)
     assert facts.rdd.getNumPartitions() == 200 and facts.count() == 300
+
+
+def test_rows_of_a_common_category_are_not_gathered_to_be_coded(spark):
+    rows = spark.range(50).select("id", *[F.lit("Web").alias(c) for c in CATEGORY_COLUMNS])
+    coded = risk.apply_vocabulary(rows, risk.category_vocabulary(rows).persist())
+    assert "SortMergeJoin" not in coded._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in coded.select(*[c + "_code" for c in CATEGORY_COLUMNS]).distinct().collect()] == [(0,) * len(CATEGORY_COLUMNS)]
