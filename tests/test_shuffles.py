@@ -28,6 +28,11 @@ def test_rows_are_dealt_to_their_ids_before_they_are_sorted(spark):
     assert_sorted_after_one_shuffle(consolidation.consolidate_payments(rows, rows))
 
 
+def test_attempts_do_not_carry_their_intent_through_the_shuffle(spark):
+    plan = recovery.intent_facts(attempts(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "intent_id" not in plan.split("Exchange ")[1], plan
+
+
 def test_a_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
     seen = []
     kept = upsert.latest_per_transaction
