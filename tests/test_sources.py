@@ -115,7 +115,7 @@ def test_fraud_time_parse_rules(spark):
 
 
 def test_a_time_text_is_matched_once(spark):
-    plan = spark.createDataFrame([("06/01/2025 10:05",)], "t string").select(fraud.parse_transaction_time(F.col("t")))
+    plan = spark.createDataFrame([("06/01/2025 10:05",)], "t string").select(fraud.parse_transaction_time(F.col("t")).alias("p"))
     text = plan._jdf.queryExecution().optimizedPlan().toString().lower()
     assert text.count("rlike") == 1 and "regexp" not in text, text
 
